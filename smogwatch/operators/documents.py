@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions.geo import feature, feature_collection, located, to_json
-from smogwatch.operators.reports import NEWEST_FIRST, alert_latency, recent_alerts
+from smogwatch.operators.reports import newest_first, alert_latency, recent_alerts
 
 ALERT_MAP_CAP = 500
 ALERT_PROPERTIES = ["level", "pollutant", "value", "sensor_id", "ts"]
@@ -28,8 +28,8 @@ def _collection(ranked: DataFrame) -> DataFrame:
 def alert_geojson(alerts: DataFrame, properties=None, cap: int = ALERT_MAP_CAP) -> DataFrame:
     """The ``cap`` newest located alerts as one FeatureCollection."""
     props = properties or ALERT_PROPERTIES
-    top = alerts.filter(located()).orderBy(*NEWEST_FIRST).limit(cap)
-    ranked = top.select(F.row_number().over(Window.orderBy(*NEWEST_FIRST)).alias("rank"),
+    top = alerts.filter(located()).orderBy(*newest_first()).limit(cap)
+    ranked = top.select(F.row_number().over(Window.orderBy(*newest_first())).alias("rank"),
                         feature(props).alias("feature"))
     return _collection(ranked)
 

@@ -57,13 +57,15 @@ def approx_latency_quantiles(alerts: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("q")[2].alias("p99")))
 
 
-NEWEST_FIRST = (F.col("ts").desc_nulls_first(), F.col("id").desc())
+def newest_first() -> tuple:
+    """NULL ts first (PostgreSQL's DESC), then ts descending, then id descending."""
+    return (F.col("ts").desc_nulls_first(), F.col("id").desc())
 
 
 def recent_alerts(alerts: DataFrame, k: int = 10) -> DataFrame:
     """The k newest alerts (NULL ts first, then id descending) with a rank."""
-    top = alerts.orderBy(*NEWEST_FIRST).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*NEWEST_FIRST)).alias("rank"),
+    top = alerts.orderBy(*newest_first()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*newest_first())).alias("rank"),
                       "sensor_id", "pollutant", "value", "level", "ts")
 
 

@@ -14,7 +14,9 @@ from smogwatch.operators.quality import is_pm25
 
 STATION_CAP = 5000
 
-NEWEST_FIRST = (F.col("ts").desc_nulls_first(), F.col("id").desc())
+def newest_first() -> tuple:
+    """NULL ts first (PostgreSQL's DESC), then ts descending, then id descending."""
+    return (F.col("ts").desc_nulls_first(), F.col("id").desc())
 
 
 def newest_per_sensor(rows: DataFrame) -> DataFrame:
@@ -58,5 +60,5 @@ def station_snapshot(readings: DataFrame, cap: int | None = STATION_CAP,
     """
     rows = readings.filter(is_pm25() & located())
     if cap is not None:
-        rows = rows.orderBy(*NEWEST_FIRST).limit(cap)
+        rows = rows.orderBy(*newest_first()).limit(cap)
     return station_layer(newest_per_sensor(rows), bands)

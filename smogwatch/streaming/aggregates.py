@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smogwatch.operators.quality import is_pm25, plausible_value
 from smogwatch.operators.wire import decode_messages
+from smogwatch.streaming import prefer_rocksdb
 
 WATERMARK = "1 hour"
 
@@ -36,6 +37,7 @@ def start_hourly_stats(messages: DataFrame, updates: str, checkpoint: str, *,
     own folder with overwrite makes a replayed batch idempotent. The current
     state of a window is its row from the latest batch (see ``latest_windows``).
     """
+    prefer_rocksdb(messages.sparkSession)
     stats = hourly_stats(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -64,6 +66,8 @@ def start_level_counts(alerts: DataFrame, table: str, checkpoint: str, *,
                        once: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to the current counts: complete output, overwritten per batch."""
 
+    prefer_rocksdb(alerts.sparkSession)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
