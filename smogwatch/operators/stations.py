@@ -58,7 +58,8 @@ def station_snapshot(readings: DataFrame, cap: int | None = STATION_CAP,
     index; an older valid row does not stand in. ``cap=None`` uses the whole
     history.
     """
-    rows = readings.filter(is_pm25() & located())
+    rows = (readings.filter(is_pm25() & located())
+            .select("id", "source", "sensor_id", "value", "lat", "lon", "ts"))
     if cap is not None:
         rows = rows.orderBy(*newest_first()).limit(cap)
     return station_layer(newest_per_sensor(rows), bands)
