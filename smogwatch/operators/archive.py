@@ -101,14 +101,16 @@ def parse_archive(files: DataFrame) -> DataFrame:
     exploded = (_with_lines(files)
                 .select("path", "header", F.posexplode("lines").alias("pos", "line"))
                 .filter(F.col("pos") > 0))
-    parsed = exploded.select("path", (F.col("pos") + 1).cast("int").alias("line"),
-                             _row(F.col("path"), F.col("header"), F.col("line")).alias("r"))
-    return (parsed.filter(_accepted(F.col("r")))
-            .select("path", "line", F.lit(ARCHIVE_SOURCE).alias("source"),
-                    F.col("r.sensor_id").alias("sensor_id"), F.lit("pm25").alias("pollutant"),
-                    F.col("r.value").alias("value"), F.lit("ug/m3").alias("unit"),
-                    F.col("r.lat").alias("lat"), F.col("r.lon").alias("lon"),
-                    F.col("r.ts").alias("ts")))
+    # The parsed line comes out of a generator so that the acceptance filter
+    # does not get pushed below it and split each line once per field test.
+    parsed = exploded.select(
+        "path", (F.col("pos") + 1).cast("int").alias("line"),
+        F.inline(F.array(_row(F.col("path"), F.col("header"), F.col("line")))))
+    return (parsed.filter(F.col("is_pm25") & F.col("ts").isNotNull() & F.col("value").isNotNull()
+                          & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+            .select("path", "line", F.lit(ARCHIVE_SOURCE).alias("source"), "sensor_id",
+                    F.lit("pm25").alias("pollutant"), "value", F.lit("ug/m3").alias("unit"),
+                    "lat", "lon", "ts"))
 
 
 def empty_files(files: DataFrame) -> DataFrame:

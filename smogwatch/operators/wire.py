@@ -39,11 +39,15 @@ def decoded_struct(value: Column) -> Column:
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Topic rows to reading columns with ``ts`` as a timestamp."""
-    d = decoded_struct(F.col("value")).alias("d")
-    return (messages.select(*keep, d)
-            .select(*keep, *[F.col(f"d.{c}").alias(c) for c in READING_COLUMNS[:-1]],
-                    from_epoch_seconds(F.col("d.ts")).alias("ts")))
+    """Topic rows to reading columns with ``ts`` as a timestamp.
+
+    The parsed struct is produced by a generator (``inline`` of a one-element
+    array). Filters on the decoded fields then stay above it, so each message
+    is parsed once; with a plain projection the optimizer would push such
+    filters below it and repeat the JSON parse in every predicate.
+    """
+    parsed = messages.select(*keep, F.inline(F.array(decoded_struct(F.col("value")))))
+    return parsed.select(*keep, *READING_COLUMNS[:-1], from_epoch_seconds(F.col("ts")).alias("ts"))
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:
