@@ -137,3 +137,23 @@ def hotspot_sensors(readings: DataFrame, k: int = 20, start=None, end=None,
     return (per_sensor.orderBy(*order).limit(k)
             .select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                     "sensor_id", "n_breaches", "n_readings", "max_aqi"))
+
+
+def sensor_uptime(readings: DataFrame) -> DataFrame:
+    """Share of a UTC month's hours in which a sensor sent a plausible PM2.5 reading.
+
+    Hours are de-duplicated per (sensor, month, hour) first, a partial
+    aggregate that collapses a busy sensor's rows before the shuffle, and
+    only then counted per month.
+    """
+    hours = (readings
+             .filter(is_pm25() & plausible_value() & F.col("ts").isNotNull()
+                     & F.col("sensor_id").isNotNull())
+             .select("sensor_id", F.date_trunc("month", "ts").alias("month"),
+                     F.date_trunc("hour", "ts").alias("hour"))
+             .distinct())
+    month_hours = (F.unix_seconds(F.col("month") + F.expr("INTERVAL 1 MONTH"))
+                   - F.unix_seconds(F.col("month"))) / F.lit(3600)
+    return (hours.groupBy("sensor_id", "month").agg(F.count(F.lit(1)).alias("hours_with_data"))
+            .withColumn("hours_in_month", month_hours.cast("bigint"))
+            .withColumn("uptime", F.col("hours_with_data") / F.col("hours_in_month")))

@@ -226,3 +226,20 @@ WHERE id <> first_id
 def station_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station map document over the capped station snapshot."""
     return documents.station_geojson(stations.station_snapshot(_readings(spark, data_dir)))
+
+
+def sensor_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC month, the share of hours with a plausible PM2.5 reading."""
+    return reports.sensor_uptime(_readings(spark, data_dir))
+
+
+SENSOR_UPTIME_SQL = """
+SELECT sensor_id, month, count(*) AS hours_with_data,
+       CAST(epoch(month + INTERVAL 1 MONTH) - epoch(month) AS BIGINT) // 3600 AS hours_in_month,
+       count(*) / ((epoch(month + INTERVAL 1 MONTH) - epoch(month)) / 3600) AS uptime
+FROM (SELECT DISTINCT sensor_id, date_trunc('month', ts) AS month, date_trunc('hour', ts) AS hour
+      FROM readings
+      WHERE pollutant = 'pm25' AND value >= 0 AND value <= 1000 AND NOT isnan(value)
+        AND ts IS NOT NULL AND sensor_id IS NOT NULL) h
+GROUP BY sensor_id, month
+"""
