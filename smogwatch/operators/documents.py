@@ -69,3 +69,8 @@ def summary_document(alerts: DataFrame, recent: int = 15) -> DataFrame:
               .select(F.transform(F.array_sort("xs"), lambda x: x["item"]).alias("recent")))
     doc = F.struct("total", "avg_latency", "max_latency", "by_level", "recent")
     return lat.crossJoin(levels).crossJoin(newest).select(to_json(doc).alias("doc"))
+
+
+def write_document(doc: DataFrame, path: str) -> None:
+    """Write a one-row ``doc`` column as a single text file (the map's export)."""
+    doc.select("doc").coalesce(1).write.mode("overwrite").text(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import documents, integrity, reports
-from smogwatch.session import read_table, use_utc
+from smogwatch.session import read_table, run_folder, use_utc
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,10 @@ def summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert map: 500 newest located alerts as a FeatureCollection."""
-    return documents.alert_geojson(_alerts(spark, data_dir))
+    """The alert map: 500 newest located alerts as a FeatureCollection, written as a text file."""
+    folder = f"{run_folder(spark, 'alert-map')}/alerts.geojson"
+    documents.write_document(documents.alert_geojson(_alerts(spark, data_dir)), folder)
+    return spark.read.text(folder).withColumnRenamed("value", "doc")
 
 
 def alert_geojson_compact(spark: SparkSession, data_dir: str) -> DataFrame:

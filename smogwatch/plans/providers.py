@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import archive, audit, freshness, normalize
 from smogwatch.session import read_table, use_utc
 
+log = logging.getLogger(__name__)
+
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -59,3 +63,18 @@ def archive_empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files that give no readings, with the reason."""
     use_utc(spark)
     return archive.empty_files(read_table(spark, data_dir, "archive_files"))
+
+
+def audit_exit_code(verdicts: DataFrame) -> int:
+    """Log the verdicts and return 1 if any source failed, else 0.
+
+    Configured sources that sent nothing are named in the log. The verdict
+    table has one row per configured provider name, so collecting it is safe.
+    """
+    rows = verdicts.collect()
+    for r in rows:
+        log.info("%s: %s (%s rows, %s without coordinates, %s zero values)", r.source, r.status,
+                 r.live_rows, r.missing_coords, r.zero_values)
+        if r.status == "FAIL" and not r.live_rows:
+            log.warning("configured source %s sent nothing usable", r.source)
+    return 1 if any(r.status == "FAIL" for r in rows) else 0
