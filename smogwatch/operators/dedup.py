@@ -10,15 +10,15 @@ emitted in any bucket. A bucket whose first breach is at least a window after
 the previous bucket's last breach (or that follows an empty bucket) emits
 that first breach whatever came before, so it starts a new *segment*.
 Segments are found from per-bucket summaries (a partial aggregate plus a
-small window over buckets), and the greedy pass runs per (key, segment) in
-an Arrow-batched pandas function. A hot sensor is therefore spread over as
-many groups as it has segments.
+small window over buckets). The rows are then hash-partitioned by (key,
+segment), sorted, and streamed through a pandas pass in Arrow batches that
+carries only the last emitted time between rows, so a hot sensor is spread
+over as many tasks as it has segments and no group is held in memory.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +28,11 @@ KEY = ("sensor_id", "value")
 def _greedy(window_micros: int):
     """Streaming greedy pass over rows sorted by (key, segment, ts, id).
 
-    Rows arrive in Arrow batches; only the current group's last emitted time
-    is carried between batches, so a group of any size streams through in
-    bounded memory.
+    At most one breach per key is emitted in a window-long bucket, so each
+    run of rows of one (key, segment, bucket) needs a single binary search
+    for the first time at least a window after the last emission. Only that
+    last emission time and its group are carried between Arrow batches, so a
+    group of any size streams through in bounded memory.
     """
     def run(batches):
         current = None
@@ -38,16 +40,27 @@ def _greedy(window_micros: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(pdf["_g0"].to_numpy(), pdf["_g1"].to_numpy(), pdf["_seg"].to_numpy()))
+            group = pdf["_g0"].astype(str) + "\x00" + pdf["_g1"].astype(str) + "\x00" + pdf["_seg"].astype(str)
+            codes = group.factorize(sort=False)[0]
+            bucket = pdf["_b"].to_numpy(dtype=np.int64)
             times = pdf["_t"].to_numpy(dtype=np.int64)
-            keep = np.zeros(len(times), dtype=bool)
-            for i in range(len(times)):
-                if keys[i] != current:
-                    current, last = keys[i], None
-                if last is None or times[i] >= last + window_micros:
-                    keep[i] = True
-                    last = times[i]
-            yield pdf.loc[keep].drop(columns=["_t", "_seg", "_g0", "_g1"])
+            labels = group.to_numpy()
+            n = len(times)
+            cut = np.flatnonzero((codes[1:] != codes[:-1]) | (bucket[1:] != bucket[:-1])) + 1
+            starts = np.concatenate(([0], cut))
+            ends = np.concatenate((cut, [n]))
+            keep = np.zeros(n, dtype=bool)
+            for lo, hi in zip(starts, ends):
+                if labels[lo] != current:
+                    current, last = labels[lo], None
+                if last is None:
+                    idx = lo
+                else:
+                    idx = lo + int(np.searchsorted(times[lo:hi], last + window_micros, side="left"))
+                if idx < hi:
+                    keep[idx] = True
+                    last = int(times[idx])
+            yield pdf.loc[keep].drop(columns=["_t", "_b", "_seg", "_g0", "_g1"])
     return run
 
 
@@ -72,7 +85,7 @@ def batch_alert_dedup(candidates: DataFrame, window_seconds: int = 3600,
                 .select(*[F.col(k).alias(f"_k_{k}") for k in KEY], F.col("_b").alias("_kb"), "_seg"))
     cond = [c[k].eqNullSafe(segments[f"_k_{k}"]) for k in KEY] + [c["_b"] == segments["_kb"]]
     tagged = (c.join(segments, cond, "inner")
-              .select(*cols, "_t", "_seg",
+              .select(*cols, "_t", "_b", "_seg",
                       # Group identity that is never NULL, for the per-row comparison.
                       F.coalesce(F.concat(F.lit("v"), F.col("sensor_id")), F.lit("n")).alias("_g0"),
                       F.col("value").cast("string").alias("_g1")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smogwatch.functions.geo import point
 from smogwatch.operators import dedup, documents, integrity, quality, reports, scoring, stations, trends

@@ -258,3 +258,19 @@ def test_regional_refresh(spark):
     assert {r.source for r in got} <= {"openaq", "airnow"}
     assert all(r.lat is not None and -125 <= r.lon <= -66 and 24 <= r.lat <= 50 for r in got)
     assert not any(math.isnan(r.value) for r in got)
+
+
+def test_batch_dedup_dense_random(spark):
+    """Dense, tied and gapped breach times (made up for the test) against the plain rule."""
+    import random
+    rng = random.Random(7)
+    seq, i = [], 0
+    for sensor in ("a", "b", None):
+        minute = 0
+        for _ in range(400):
+            minute += rng.choice([0, 1, 7, 13, 30, 59, 60, 61, 200])
+            i += 1
+            seq.append((i, sensor, rng.choice([150, 160]), minute))
+    df = _breach_rows(spark, seq)
+    kept = sorted(r.id for r in dedup.batch_alert_dedup(df, 3600, partitions=3).collect())
+    assert kept == sorted(brute.batch_dedup([r.asDict() for r in df.collect()], 3600))

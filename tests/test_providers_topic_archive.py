@@ -3,9 +3,8 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from smogwatch.operators import archive, normalize, wire
+from smogwatch.operators import archive, normalize
 from smogwatch.plans import jobs, providers, topic
 from smogwatch.schemas import PAYLOADS, SOURCE_SETTINGS
 from tests import brute
