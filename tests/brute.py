@@ -275,3 +275,73 @@ def batch_dedup(candidates: list[dict], window_seconds: int) -> set:
                 kept.add(r["id"])
                 last = r["ts"]
     return kept
+
+
+def aqi(c):
+    """AQI of a concentration by the first band whose upper bound is at least c."""
+    from smogwatch.functions.aqi import PM25_BANDS
+    if c is None or c < 0:
+        return None
+    for c_lo, c_hi, i_lo, i_hi, cat in PM25_BANDS:
+        if c <= c_hi:
+            return round((i_hi - i_lo) / (c_hi - c_lo) * (c - c_lo) + i_lo), cat
+    return PM25_BANDS[-1][3], PM25_BANDS[-1][4]
+
+
+def source_audit(data_dir: str) -> dict:
+    payloads = table(data_dir, "provider_payloads")
+    newest = {}
+    for p in payloads:
+        k = p["requested_source"]
+        if k not in newest or (p["fetched_at"], p["payload_id"]) > (newest[k]["fetched_at"], newest[k]["payload_id"]):
+            newest[k] = p
+    broken = quarantine(data_dir)
+    out = {}
+    for s in table(data_dir, "source_settings"):
+        name = s["source"]
+        if not s["configured"] or name not in ("openaq", "airnow", "purpleair"):
+            out[name] = ("SKIP", None, None, None, None)
+            continue
+        p = newest.get(name)
+        rows = normalise(p, s["poll_limit"]) if p else []
+        missing = sum(1 for r in rows if r[7] is None or r[8] is None)
+        zeros = sum(1 for r in rows if r[5] == 0)
+        bad_body = p is not None and broken.get(p["payload_id"]) in ("no_body", "not_json", "wrong_shape")
+        if p is None or bad_body or not rows or any(r[5] is None for r in rows):
+            status = "FAIL"
+        elif missing or zeros:
+            status = "WARN"
+        else:
+            status = "PASS"
+        out[name] = (status, len(rows), missing, zeros, rows[0][3] if rows else None)
+    return out
+
+
+def fresh(data_dir: str) -> list[tuple]:
+    out = []
+    for p in table(data_dir, "provider_payloads"):
+        fetched = _naive(p["fetched_at"])
+        if p["requested_source"] == "airnow":
+            fetch_hour = fetched.replace(minute=0, second=0, microsecond=0)
+            for r in normalise(p):
+                item = _load(p["payload"], list)[r[1]] or {}
+                text = item.get("UTC")
+                try:
+                    hour = dt.datetime.strptime(text, "%Y-%m-%dT%H:%M").replace(minute=0)
+                except (TypeError, ValueError):
+                    continue
+                if fetch_hour - dt.timedelta(hours=2) <= hour <= fetch_hour:
+                    out.append((r[0], r[1], r[2], r[3], r[5], hour))
+        elif p["requested_source"] == "purpleair":
+            body = _load(p["payload"], dict) or {}
+            fields = body.get("fields") or []
+            for r in normalise(p):
+                cells = dict(zip(fields, body["data"][r[1]] or []))
+                seen = _double(cells.get("last_seen"))
+                epoch = (fetched - dt.datetime(1970, 1, 1)).total_seconds()
+                if seen is None:
+                    out.append((r[0], r[1], r[2], r[3], r[5], None))
+                elif epoch - seen <= 3600:
+                    out.append((r[0], r[1], r[2], r[3], r[5],
+                                dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=round(seen * 1e6))))
+    return out
