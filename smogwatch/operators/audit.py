@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.operators.normalize import MAPPERS, OUT_COLUMNS, payload_quarantine
+from smogwatch.sources.tables import broadcast_if_small
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def source_audit(payloads: DataFrame, settings: DataFrame) -> DataFrame:
     """
     newest = newest_payloads(payloads)
     limits = settings.select(F.col("source").alias("_src"), "poll_limit")
-    capped = newest.join(F.broadcast(limits), newest["requested_source"] == limits["_src"], "left")
+    capped = newest.join(broadcast_if_small(limits), newest["requested_source"] == limits["_src"], "left")
     limit = F.col("poll_limit")
     rows = None
     for mapper in MAPPERS.values():

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.functions.numbers import provider_number
 from smogwatch.schemas import PROVIDER_READINGS
+from smogwatch.sources.tables import broadcast_if_small
 
 UNKNOWN_ID = "unknown"
 DEFAULT_UNIT = "ug/m3"
@@ -136,7 +137,7 @@ def active_sources(settings: DataFrame, sources: Sequence[str] | None = None) ->
     """Configured sources that have a mapper, with their poll settings.
 
     The settings table has one row per provider name and does not grow with
-    the data, so it is broadcast to the payload scan.
+    the data; ``provider_union`` broadcasts it after checking its size.
     """
     known = list(MAPPERS) if sources is None else [s for s in sources if s in MAPPERS]
     return (settings.filter(F.col("configured") & F.col("source").isin(known))
@@ -159,7 +160,7 @@ def provider_union(payloads: DataFrame, settings: DataFrame,
     OpenAQ pages beyond the configured page count are ignored. Each payload
     keeps its first ``poll_limit`` items in payload order. Repeats stay.
     """
-    active = F.broadcast(active_sources(settings, sources))
+    active = broadcast_if_small(active_sources(settings, sources))
     tagged = (payloads.join(active, payloads["requested_source"] == active["_src"], "inner")
               .filter((F.col("requested_source") != "openaq") | (F.col("page") <= F.col("pages"))))
     limit = F.col("poll_limit")

@@ -101,3 +101,18 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
               .option("batchsize", batch_size).option("truncate", "true")
               .options(**(properties or {})))
     writer.mode(mode).save()
+
+
+# A lookup side is broadcast only when it is proven small; beyond this it is
+# joined with an ordinary shuffle join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast after checking that it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it costs little even
+    when the side turns out to be large.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
