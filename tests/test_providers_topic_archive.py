@@ -148,3 +148,23 @@ def test_archive_empty_files_agree(spark, folder):
     all_paths = {f["path"] for f in brute.table(d, "archive_files")}
     got = {r["path"] for r in providers.archive_empty_files(spark, d).collect()}
     assert got == all_paths - with_rows
+
+
+def test_archive_folder_reader(spark, tmp_path):
+    """Gzip day files on disk (made up for the test) read with partition pruning."""
+    import gzip
+    from smogwatch.sources.archive import read_archive_dir
+    header = "location_id,sensors_id,location,datetime,lat,lon,parameter,units,value\n"
+    days = {("7", "20240131"): header + "7,1,a,2024-01-31T23:00:00-07:00,40,-74,pm25,ug,12.5\n",
+            ("7", "20240201"): header + "7,1,a,2024-02-01T01:00:00Z,40,-74,pm25,ug,8\n",
+            ("9", "20240201"): header + "9,1,a,2024-02-01T01:00:00Z,40,-74,pm25,ug,3\n"}
+    for (loc, day), text in days.items():
+        folder = tmp_path / f"locationid={loc}" / f"year={day[:4]}" / f"month={day[4:6]}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"location-{loc}-{day}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    import datetime as dt
+    files = read_archive_dir(spark, str(tmp_path), ["7"], dt.date(2024, 2, 1), dt.date(2024, 2, 1))
+    rows = archive.parse_archive(files).collect()
+    assert [(r.sensor_id, r.value) for r in rows] == [("7", 8.0)]
+    everything = archive.parse_archive(read_archive_dir(spark, str(tmp_path))).count()
+    assert everything == 3
