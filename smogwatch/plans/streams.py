@@ -80,7 +80,7 @@ def stage_by_broker_time(spark: SparkSession, messages: DataFrame, folder: str,
     return files
 
 
-def stream_late_breaches(spark: SparkSession, data_dir: str, slices: int = 24) -> DataFrame:
+def stream_late_breaches(spark: SparkSession, data_dir: str, slices: int = 16) -> DataFrame:
     """Replay the topic in broker-time order; breaches behind the watermark raise no alert.
 
     Messages that arrive more than the one-hour watermark behind the latest
