@@ -274,3 +274,20 @@ def test_batch_dedup_dense_random(spark):
     df = _breach_rows(spark, seq)
     kept = sorted(r.id for r in dedup.batch_alert_dedup(df, 3600, partitions=3).collect())
     assert kept == sorted(brute.batch_dedup([r.asDict() for r in df.collect()], 3600))
+
+
+@pytest.mark.parametrize("long_segment", [1, 2, 1000])
+def test_batch_dedup_long_segments(spark, long_segment):
+    """Long runs without a reset (made up for the test), solved by lifting and by streaming."""
+    import random
+    rng = random.Random(11)
+    seq, i = [], 0
+    for sensor in ("a", "b", None):
+        minute = 0
+        for _ in range(300):
+            minute += rng.choice([0, 5, 17, 31, 45, 59, 60, 61])
+            i += 1
+            seq.append((i, sensor, rng.choice([150, 160]), minute))
+    df = _breach_rows(spark, seq)
+    kept = sorted(r.id for r in dedup.batch_alert_dedup(df, 3600, long_segment=long_segment).collect())
+    assert kept == sorted(brute.batch_dedup([r.asDict() for r in df.collect()], 3600))
