@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.functions.numbers import seconds_between
 from smogwatch.schemas import ALERT_COLUMNS, READING_COLUMNS
 
 
-def _repeats(rows: DataFrame, content: Sequence[str], extra=()) -> DataFrame:
-    """Rows equal to an earlier (smaller-id) row in every ``content`` column.
+def _repeats(rows: DataFrame, content: Sequence[str], first_of: Sequence[str] = ()) -> DataFrame:
+    """Rows equal to a smaller-id row in every ``content`` column, with that smallest id.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Groups are
-    the copies of one row, so each window partition stays small whatever the
-    key skew of the table; the shuffle is on the full content hash.
+    Equality treats NULL as equal to NULL and NaN as equal to NaN. The copies
+    are first collapsed by a partial aggregate (smallest id and copy count per
+    content), so even one content repeated across a third of the table
+    shrinks map-side. Only repeated contents are joined back to the rows;
+    a hot content's rows are split by adaptive skew-join handling.
     """
-    w = Window.partitionBy(*content).orderBy(F.col("id").asc())
-    firsts = [F.first(F.col(c)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-              .alias(f"first_{c}") for c in ["id", *extra]]
-    return (rows.select("id", *content, *extra, *firsts)
-            .filter(F.col("id") != F.col("first_id")))
+    firsts = [F.min_by(c, "id").alias(f"first_{c}") for c in first_of]
+    groups = (rows.groupBy(*content)
+              .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_copies"), *firsts)
+              .filter(F.col("_copies") > 1)
+              .select(*[F.col(c).alias(f"_c_{c}") for c in content], "first_id",
+                      *[f"first_{c}" for c in first_of]))
+    on = [rows[c].eqNullSafe(groups[f"_c_{c}"]) for c in content]
+    return (rows.join(groups, on, "inner")
+            .filter(F.col("id") != F.col("first_id"))
+            .select("id", *first_of, "first_id", *[f"first_{c}" for c in first_of]))
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
@@ -32,7 +39,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
 def alert_repeats(alerts: DataFrame) -> DataFrame:
     """Alerts written again by a repeated drain, with the extra write delay."""
-    return (_repeats(alerts, ALERT_COLUMNS, extra=("ingested_at",))
+    return (_repeats(alerts, ALERT_COLUMNS, first_of=("ingested_at",))
             .select("id", "first_id",
                     seconds_between(F.col("ingested_at"), F.col("first_ingested_at"))
                     .alias("delay_seconds")))
