@@ -291,3 +291,18 @@ def test_batch_dedup_long_segments(spark, long_segment):
     df = _breach_rows(spark, seq)
     kept = sorted(r.id for r in dedup.batch_alert_dedup(df, 3600, long_segment=long_segment).collect())
     assert kept == sorted(brute.batch_dedup([r.asDict() for r in df.collect()], 3600))
+
+
+def test_trend_merge_rerun_is_stable(spark):
+    """Merging the same batch twice leaves the table as after the first merge."""
+    d = data_dir("odd")
+    history = readings._readings(spark, d)
+    cut = jobs.nearest_rank_id(spark, history, 0.8)
+    old, new = history.filter(F.col("id") <= cut), history.filter(F.col("id") > cut)
+    path = f"{run_folder(spark, 'merge-twice')}/trends"
+    trends.monthly_trends(old).write.partitionBy("month").parquet(path)
+    jobs.merge_trends(spark, old, new, path)
+    first = spark.read.schema(jobs.schemas.TRENDS).parquet(path).collect()
+    jobs.merge_trends(spark, old, new, path)
+    second = spark.read.schema(jobs.schemas.TRENDS).parquet(path).collect()
+    assert_same_rows(first, second, rel=0.0)
