@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogwatch.session import materialize
+
 KEY = ("sensor_id", "value")
 
 
@@ -114,15 +116,16 @@ def _emitted_on_long_segments(rows: DataFrame, w: int, longest: int) -> DataFram
     the segment's first breach. Jump tables for 1, 2, 4, ... steps are built
     by joining the pointer table with itself; each bucket's distance is
     applied bit by bit. Every join is on unique node keys, so no key skew
-    reaches a task, and each round is checkpointed to keep lineage short.
+    reaches a task, and each round is written to the checkpoint folder to
+    keep lineage short.
     """
     nodes, firsts = _next_nodes(rows, w)
     queries = (firsts.join(firsts.filter(F.col("_b") == F.col("_seg"))
                            .select(*GROUP, F.col("_fid").alias("_start_id")), list(GROUP))
                .select(*GROUP, (F.col("_b") - F.col("_seg")).alias("_d"),
                        F.lit(False).alias("_cr"), F.col("_start_id").alias("_cn")))
-    jumps = nodes.checkpoint(eager=True)
-    queries = queries.checkpoint(eager=True)
+    jumps = materialize(nodes, "dedup-jumps")
+    queries = materialize(queries, "dedup-path")
     steps = max(1, int(longest - 1).bit_length())
     for k in range(steps):
         j = jumps.select(*[F.col(g).alias(f"_j{g}") for g in GROUP], F.col("_r").alias("_jr"),
@@ -132,14 +135,15 @@ def _emitted_on_long_segments(rows: DataFrame, w: int, longest: int) -> DataFram
         moved = queries.join(j, on_node, "left")
         take = F.shiftright(F.col("_d"), k).bitwiseAND(F.lit(1)) == 1
         queries = moved.select(*GROUP, "_d", F.when(take, F.col("_tr")).otherwise(F.col("_cr")).alias("_cr"),
-                               F.when(take, F.col("_tn")).otherwise(F.col("_cn")).alias("_cn")).checkpoint(eager=True)
+                               F.when(take, F.col("_tn")).otherwise(F.col("_cn")).alias("_cn"))
+        queries = materialize(queries, "dedup-path")
         if k + 1 < steps:
             a, b = jumps.alias("a"), jumps.alias("b")
             jumps = (a.join(b, [*[F.col(f"a.{g}") == F.col(f"b.{g}") for g in GROUP],
                                 F.col("a._nr") == F.col("b._r"), F.col("a._nn") == F.col("b._n")], "left")
                      .select(*[F.col(f"a.{g}") for g in GROUP], F.col("a._r"), F.col("a._n"),
-                             F.col("b._nr").alias("_nr"), F.col("b._nn").alias("_nn"))
-                     .checkpoint(eager=True))
+                             F.col("b._nr").alias("_nr"), F.col("b._nn").alias("_nn")))
+            jumps = materialize(jumps, "dedup-jumps")
     return queries.filter(~F.col("_cr") & F.col("_cn").isNotNull()).select(F.col("_cn").alias("_emitted"))
 
 

@@ -60,3 +60,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the engine's tables with its declared schema."""
     schema = schemas.TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, survives lost
+    executors (the copy is on shared storage), and stores the rows columnar
+    and compressed, so later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
