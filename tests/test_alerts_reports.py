@@ -74,7 +74,10 @@ def test_stream_restart_adds_nothing(spark):
 
 
 def test_stream_dedup_across_batches(spark):
-    """One file per micro-batch: repeats, expiry after the watermark, and late data."""
+    """One file per micro-batch: repeats, expiry after the watermark, and late data.
+
+    The topic messages are made up for the test.
+    """
     run = run_folder(spark, "batches")
     inbox = f"{run}/inbox"
     batches = [[("a", 0)], [("a", 30)], [("a", 90)], [("b", 200)], [("a", 201)], [("a", 202), ("c", 10)]]
@@ -177,14 +180,16 @@ def test_trend_sample(spark):
 
 
 def test_source_audit_verdicts(spark):
+    # Provider responses made up for the test.
     df = spark.createDataFrame([
         (1, "openaq", 1, '{"results": [{"sensorsId": 1, "value": 5, "coordinates": {"latitude": 1, "longitude": 2}}]}', T0),
         (2, "airnow", 1, '[{"FullAQSCode": "9", "Value": 0, "Latitude": 1, "Longitude": 2}]', T0),
         (3, "purpleair", 1, '{"fields": ["sensor_index", "pm2.5"], "data": []}', T0),
         (4, "purpleair", 1, '{"fields": ["sensor_index", "pm2.5"], "data": [[1, 2]]}', T0 - dt.timedelta(hours=1)),
     ], PAYLOADS)
-    settings = spark.createDataFrame([("openaq", True, 50, 2, "A"), ("airnow", True, 50, 1, "B"),
-                                      ("purpleair", True, 50, 1, "C"), ("citizen_net", False, 50, 1, "D")],
+    settings = spark.createDataFrame([("openaq", True, 50, 2, "OPENAQ_KEY"), ("airnow", True, 50, 1, "AIRNOW_KEY"),
+                                      ("purpleair", True, 50, 1, "PURPLEAIR_KEY"),
+                                      ("citizen_net", False, 50, 1, "CITIZEN_NET_KEY")],
                                      SOURCE_SETTINGS)
     got = {r.source: (r.status, r.live_rows) for r in audit.source_audit(df, settings).collect()}
     assert got == {"openaq": ("PASS", 1), "airnow": ("WARN", 1), "purpleair": ("FAIL", 0),
@@ -192,6 +197,7 @@ def test_source_audit_verdicts(spark):
 
 
 def test_fresh_readings(spark):
+    # Provider responses made up for the test.
     fetched = dt.datetime(2025, 12, 1, 12, 30)
     seen = (fetched - dt.timedelta(seconds=4000)).replace(tzinfo=dt.timezone.utc).timestamp()
     df = spark.createDataFrame([

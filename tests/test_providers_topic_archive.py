@@ -48,6 +48,7 @@ def _payloads(spark, rows):
 
 
 def test_small_provider_cases(spark):
+    # Provider responses made up for the test.
     df = _payloads(spark, [
         ("openaq", '{"results": [{"sensorsId": 7, "value": null, "coordinates": null},'
                    ' {"value": "12.5", "coordinates": {"latitude": 1.5}}, {"sensorsId": 8, "value": "abc"}]}'),
@@ -69,13 +70,14 @@ def test_small_provider_cases(spark):
 
 
 def test_union_caps_and_skips(spark):
+    # Provider responses and settings made up for the test.
     df = _payloads(spark, [
         ("openaq", '{"results": [{"value": 1}, {"value": 2}, {"value": 3}]}'),
         ("citizen_net", '[{"value": 1}]'),
         ("purpleair", '{"fields": ["pm2.5"], "data": [[1], [2], [3]]}'),
     ])
-    settings = spark.createDataFrame([("openaq", True, 2, 1, "K1"), ("purpleair", False, 5, 1, "K2"),
-                                      ("citizen_net", True, 5, 1, "K3")], SOURCE_SETTINGS)
+    settings = spark.createDataFrame([("openaq", True, 2, 1, "OPENAQ_KEY"), ("purpleair", False, 5, 1, "PURPLEAIR_KEY"),
+                                      ("citizen_net", True, 5, 1, "CITIZEN_NET_KEY")], SOURCE_SETTINGS)
     got = normalize.provider_union(df, settings).orderBy("position").collect()
     assert [(r.source, r.position, r.value) for r in got] == [("openaq", 0, 1.0), ("openaq", 1, 2.0)]
 
