@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogwatch.functions.aqi import ALERT_AQI, PM25_BANDS, Band, aqi_index
+from smogwatch.functions.aqi import ALERT_AQI, PM25_BANDS, Band, aqi_category, aqi_index
 from smogwatch.functions.numbers import round_half_up, seconds_between
 from smogwatch.operators.quality import is_pm25, plausible_value
 
@@ -157,3 +157,20 @@ def sensor_uptime(readings: DataFrame) -> DataFrame:
     return (hours.groupBy("sensor_id", "month").agg(F.count(F.lit(1)).alias("hours_with_data"))
             .withColumn("hours_in_month", month_hours.cast("bigint"))
             .withColumn("uptime", F.col("hours_with_data") / F.col("hours_in_month")))
+
+
+def daily_aqi(readings: DataFrame, bands: Sequence[Band] = PM25_BANDS) -> DataFrame:
+    """Per sensor and UTC day: the mean of plausible PM2.5 readings and its AQI.
+
+    The EPA reports PM2.5 on the daily (24-hour) mean, which smooths single
+    spikes that the per-reading score alerts on. The mean is scored with the
+    same bands as a single reading.
+    """
+    daily = (readings
+             .filter(is_pm25() & plausible_value() & F.col("ts").isNotNull()
+                     & F.col("sensor_id").isNotNull())
+             .groupBy("sensor_id", F.to_date("ts").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_value")))
+    return daily.select("sensor_id", "day", "n_readings", "mean_value",
+                        aqi_index("mean_value", bands).alias("aqi"),
+                        aqi_category("mean_value", bands).alias("category"))

@@ -242,3 +242,19 @@ FROM (SELECT DISTINCT sensor_id, date_trunc('month', ts) AS month, date_trunc('h
         AND ts IS NOT NULL AND sensor_id IS NOT NULL) h
 GROUP BY sensor_id, month
 """
+
+
+def daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day, the mean plausible PM2.5 concentration and its AQI."""
+    return reports.daily_aqi(_readings(spark, data_dir))
+
+
+DAILY_AQI_SQL = f"""
+SELECT sensor_id, day, n_readings, value AS mean_value,
+       {AQI} AS aqi, {CATEGORY} AS category
+FROM (SELECT sensor_id, CAST(ts AS DATE) AS day, count(*) AS n_readings, avg(value) AS value
+      FROM readings
+      WHERE pollutant = 'pm25' AND value >= 0 AND value <= 1000 AND NOT isnan(value)
+        AND ts IS NOT NULL AND sensor_id IS NOT NULL
+      GROUP BY ALL) d
+"""

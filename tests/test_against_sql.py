@@ -21,6 +21,7 @@ CASES = [
     ("id_collisions", readings.id_collisions, readings.ID_COLLISIONS_SQL),
     ("repeated_readings", readings.repeated_readings, readings.REPEATED_READINGS_SQL),
     ("sensor_uptime", readings.sensor_uptime, readings.SENSOR_UPTIME_SQL),
+    ("daily_aqi", readings.daily_aqi, readings.DAILY_AQI_SQL),
     ("alerts_by_level", alerts.alerts_by_level, alerts.ALERTS_BY_LEVEL_SQL),
     ("alert_latency", alerts.alert_latency, alerts.ALERT_LATENCY_SQL),
     ("latency_by_source", alerts.latency_by_source, alerts.LATENCY_BY_SOURCE_SQL),
