@@ -32,6 +32,16 @@ def path_day(path: Column) -> Column:
     return F.try_to_timestamp(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("date")
 
 
+def spread_for(files: DataFrame) -> int | None:
+    """Task count for parsing when the file table is stored in fewer pieces than cores.
+
+    Parsing is CPU work per file; a small table of large bodies read as one
+    piece would otherwise parse in a single task.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return cores if files.rdd.getNumPartitions() < cores else None
+
+
 def select_files(files: DataFrame, locations: Sequence[str] | None = None,
                  start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Files for the given locations and inclusive day range (by the path's date)."""
@@ -91,13 +101,17 @@ def _with_lines(files: DataFrame) -> DataFrame:
             .withColumn("header", csv_fields(F.col("lines")[0])))
 
 
-def parse_archive(files: DataFrame) -> DataFrame:
+def parse_archive(files: DataFrame, spread: int | None = None) -> DataFrame:
     """One reading per accepted data line: path, 1-based line number and reading columns.
 
     A line is accepted when its parameter is exactly 'pm25', its datetime is
     ISO-8601 with an offset, and value, lat and lon parse as numbers.
     Sentinels such as -999 stay; the plausibility filter is a separate step.
+    ``spread`` redistributes the file rows over that many tasks first, for a
+    file table stored in fewer pieces than there are cores.
     """
+    if spread:
+        files = files.repartition(spread)
     exploded = (_with_lines(files)
                 .select("path", "header", F.posexplode("lines").alias("pos", "line"))
                 .filter(F.col("pos") > 0))
@@ -113,21 +127,32 @@ def parse_archive(files: DataFrame) -> DataFrame:
                     "lat", "lon", "ts"))
 
 
-def empty_files(files: DataFrame) -> DataFrame:
-    """Files that give no readings, with the reason, evaluated per file row.
+def empty_files(files: DataFrame, spread: int | None = None) -> DataFrame:
+    """Files that give no readings, with the reason.
 
-    The per-line test runs inside the row with ``exists``, so no shuffle or
-    join is needed to find files without accepted lines.
+    Lines are parsed exactly as for the readings (one generator row per
+    line, inside whole-stage code generation), then folded to one row per
+    file by a partial-then-final aggregate, so the shuffle carries a few
+    values per file. ``spread`` is as in ``parse_archive``.
     """
-    f = _with_lines(files)
-    header, lines = F.col("header"), F.col("lines")
-    data_lines = F.filter(F.slice(lines, 2, 1 << 30), lambda x: F.length(x) > 0)
-    has_row = F.exists(data_lines, lambda x: _accepted(_row(F.col("path"), header, x)))
-    lacks_required = ~F.forall(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
-                               lambda c: F.array_contains(header, c))
-    reason = (F.when(lacks_required, F.lit("not_csv"))
-              .when(F.size(data_lines) == 0, F.lit("no_data"))
-              .when(~has_row, F.lit("all_rejected")))
-    return (f.select("path", path_location(F.col("path")).alias("location"),
-                     path_day(F.col("path")).alias("day"), reason.alias("reason"))
+    if spread:
+        files = files.repartition(spread)
+    required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
+    lines = (_with_lines(files)
+             .select("path", F.posexplode("lines").alias("pos", "line"),
+                     F.size(F.array_except(required, F.col("header"))).alias("_missing"),
+                     "header"))
+    parsed = lines.select("path", "_missing", ((F.col("pos") > 0) & (F.length("line") > 0)).alias("_data"),
+                          F.inline(F.array(_row(F.col("path"), F.col("header"), F.col("line")))))
+    accepted = (F.col("_data") & F.col("is_pm25") & F.col("ts").isNotNull() & F.col("value").isNotNull()
+                & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    per_file = (parsed.groupBy("path")
+                .agg(F.max("_missing").alias("_missing"),
+                     F.count_if(F.col("_data")).alias("_data_lines"),
+                     F.count_if(accepted).alias("_rows")))
+    reason = (F.when(F.col("_missing") > 0, F.lit("not_csv"))
+              .when(F.col("_data_lines") == 0, F.lit("no_data"))
+              .when(F.col("_rows") == 0, F.lit("all_rejected")))
+    return (per_file.select("path", path_location(F.col("path")).alias("location"),
+                            path_day(F.col("path")).alias("day"), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

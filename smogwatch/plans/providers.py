@@ -56,13 +56,14 @@ def archive_rows(spark: SparkSession, data_dir: str, locations=None, start=None,
     """Archive CSV lines parsed into PM2.5 readings (selected files only)."""
     use_utc(spark)
     files = archive.select_files(read_table(spark, data_dir, "archive_files"), locations, start, end)
-    return archive.parse_archive(files)
+    return archive.parse_archive(files, spread=archive.spread_for(files))
 
 
 def archive_empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files that give no readings, with the reason."""
     use_utc(spark)
-    return archive.empty_files(read_table(spark, data_dir, "archive_files"))
+    files = read_table(spark, data_dir, "archive_files")
+    return archive.empty_files(files, spread=archive.spread_for(files))
 
 
 def audit_exit_code(verdicts: DataFrame) -> int:
