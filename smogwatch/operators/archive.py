@@ -32,16 +32,6 @@ def path_day(path: Column) -> Column:
     return F.try_to_timestamp(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("date")
 
 
-def spread_for(files: DataFrame) -> int | None:
-    """Task count for parsing when the file table is stored in fewer pieces than cores.
-
-    Parsing is CPU work per file; a small table of large bodies read as one
-    piece would otherwise parse in a single task.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return cores if files.rdd.getNumPartitions() < cores else None
-
-
 def select_files(files: DataFrame, locations: Sequence[str] | None = None,
                  start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Files for the given locations and inclusive day range (by the path's date)."""
@@ -101,17 +91,13 @@ def _with_lines(files: DataFrame) -> DataFrame:
             .withColumn("header", csv_fields(F.col("lines")[0])))
 
 
-def parse_archive(files: DataFrame, spread: int | None = None) -> DataFrame:
+def parse_archive(files: DataFrame) -> DataFrame:
     """One reading per accepted data line: path, 1-based line number and reading columns.
 
     A line is accepted when its parameter is exactly 'pm25', its datetime is
     ISO-8601 with an offset, and value, lat and lon parse as numbers.
     Sentinels such as -999 stay; the plausibility filter is a separate step.
-    ``spread`` redistributes the file rows over that many tasks first, for a
-    file table stored in fewer pieces than there are cores.
     """
-    if spread:
-        files = files.repartition(spread)
     exploded = (_with_lines(files)
                 .select("path", "header", F.posexplode("lines").alias("pos", "line"))
                 .filter(F.col("pos") > 0))
@@ -127,16 +113,14 @@ def parse_archive(files: DataFrame, spread: int | None = None) -> DataFrame:
                     "lat", "lon", "ts"))
 
 
-def empty_files(files: DataFrame, spread: int | None = None) -> DataFrame:
+def empty_files(files: DataFrame) -> DataFrame:
     """Files that give no readings, with the reason.
 
     Lines are parsed exactly as for the readings (one generator row per
     line, inside whole-stage code generation), then folded to one row per
     file by a partial-then-final aggregate, so the shuffle carries a few
-    values per file. ``spread`` is as in ``parse_archive``.
+    values per file.
     """
-    if spread:
-        files = files.repartition(spread)
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     lines = (_with_lines(files)
              .select("path", F.posexplode("lines").alias("pos", "line"),

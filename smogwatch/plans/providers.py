@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import archive, audit, freshness, normalize
 from smogwatch.session import read_table, use_utc
+from smogwatch.sources.tables import spread_small
 
 log = logging.getLogger(__name__)
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "provider_payloads")
+    return spread_small(read_table(spark, data_dir, "provider_payloads"))
 
 
 def normalize_openaq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,14 @@ def archive_rows(spark: SparkSession, data_dir: str, locations=None, start=None,
     """Archive CSV lines parsed into PM2.5 readings (selected files only)."""
     use_utc(spark)
     files = archive.select_files(read_table(spark, data_dir, "archive_files"), locations, start, end)
-    return archive.parse_archive(files, spread=archive.spread_for(files))
+    return archive.parse_archive(spread_small(files))
 
 
 def archive_empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive files that give no readings, with the reason."""
     use_utc(spark)
     files = read_table(spark, data_dir, "archive_files")
-    return archive.empty_files(files, spread=archive.spread_for(files))
+    return archive.empty_files(spread_small(files))
 
 
 def audit_exit_code(verdicts: DataFrame) -> int:

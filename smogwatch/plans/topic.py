@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import quality, wire
 from smogwatch.session import read_table, use_utc
+from smogwatch.sources.tables import spread_small
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages decoded into the eight reading columns."""
     use_utc(spark)
-    return wire.decode_messages(read_table(spark, data_dir, "reading_messages"))
+    return wire.decode_messages(spread_small(read_table(spark, data_dir, "reading_messages")))
 
 
 def bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot become a scorable reading, with the reason."""
     use_utc(spark)
-    return wire.bad_messages(read_table(spark, data_dir, "reading_messages"))
+    return wire.bad_messages(spread_small(read_table(spark, data_dir, "reading_messages")))
 
 
 def wire_publish(spark: SparkSession, data_dir: str) -> DataFrame:

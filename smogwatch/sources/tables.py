@@ -116,3 +116,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer pieces than there are cores over all cores.
+
+    Meant for inputs whose rows are expensive to parse (JSON bodies, CSV
+    files, topic messages). A large table already arrives in many pieces and
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
