@@ -1,8 +1,10 @@
 """Command line: run a report, the source audit, an alert drain or a trend refresh.
 
-    spark-submit -m smogwatch.cli report monthly_trends /data/air --out /data/out/trends
-    spark-submit -m smogwatch.cli audit /data/air          # exit status 1 if a source fails
-    spark-submit -m smogwatch.cli drain /data/air          # drain the topic once into alerts
+    python -m smogwatch.cli report monthly_trends /data/air --out /data/out/trends
+    python -m smogwatch.cli audit /data/air          # exit status 1 if a source fails
+    python -m smogwatch.cli drain /data/air          # drain the topic once into alerts
+
+On a cluster, submit ``smogwatch/cli.py`` with ``spark-submit`` and the same arguments.
 """
 
 from __future__ import annotations
