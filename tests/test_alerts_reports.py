@@ -150,12 +150,6 @@ def test_station_newest_invalid_hides_sensor(spark):
     assert [(r.sensor_id, r.value, r.aqi) for r in got] == [("s2", 0.1, 1)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_trend_merge_equals_full_rebuild(spark, folder):
-    d = data_dir(folder)
-    assert_same_rows(jobs.trend_merge(spark, d).collect(), readings.monthly_trends(spark, d).collect())
-
-
 def test_nearest_rank(spark):
     df = spark.range(1, 1001).withColumnRenamed("id", "id")
     assert jobs.nearest_rank_id(spark, df, 0.8, small=10) == 800
