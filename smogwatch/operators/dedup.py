@@ -183,8 +183,9 @@ def batch_alert_dedup(candidates: DataFrame, window_seconds: int = 3600,
     short = (tagged.filter(~is_long).drop("_end").repartition(n, *KEY, "_seg")
              .sortWithinPartitions("_g0", "_g1", "_seg", "_t", "id")
              .mapInPandas(_greedy(w), candidates.schema))
-    longest = tagged.filter(is_long).agg(F.max(F.col("_end") - F.col("_seg") + 1)).first()[0]
-    if longest is None:
+    # The longest segment is read from the per-bucket table, not from the candidates.
+    longest = segments.agg(F.max(F.col("_end") - F.col("_seg") + 1)).first()[0]
+    if longest is None or longest <= long_segment:
         return short
     long_rows = tagged.filter(is_long)
     emitted = _emitted_on_long_segments(long_rows, w, int(longest))
