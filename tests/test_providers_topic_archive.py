@@ -170,3 +170,17 @@ def test_archive_folder_reader(spark, tmp_path):
     assert [(r.sensor_id, r.value) for r in rows] == [("7", 8.0)]
     everything = archive.parse_archive(read_archive_dir(spark, str(tmp_path))).count()
     assert everything == 3
+
+
+def test_file_topic_offsets_stay_unique(spark):
+    """Two publishes into one topic folder keep (partition, offset) unique."""
+    from smogwatch.session import run_folder
+    from smogwatch.sources import topic as topic_io
+    folder = f"{run_folder(spark, 'topic')}/readings"
+    msgs = spark.range(50).selectExpr("cast(id as string) as message")
+    topic_io.publish(msgs, folder, partitions=3)
+    topic_io.publish(msgs, folder, partitions=2)
+    rows = topic_io.read_topic_batch(spark, folder).collect()
+    assert len(rows) == 100
+    assert len({(r.partition, r.offset) for r in rows}) == 100
+    assert all(r.key is None for r in rows)
