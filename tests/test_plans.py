@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python in the hot path."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogwatch.plans import alerts, providers, readings, topic
 from tests.conftest import data_dir
@@ -60,3 +61,18 @@ def test_each_message_parsed_once(spark):
     m = read_table(spark, data_dir("sf0.01"), "reading_messages")
     plan = _plan(breaches(decode_messages(m), keep=()))
     assert plan.count("from_json") == 1
+
+
+def test_broadcast_only_when_small(spark):
+    from smogwatch.sources.tables import broadcast_if_small
+    big = spark.range(1000)
+    small = spark.range(10)
+    probe = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = probe.join(broadcast_if_small(big, max_rows=100), probe["k"] == F.col("id"))
+        hinted = probe.join(broadcast_if_small(small, max_rows=100), probe["k"] == F.col("id"))
+        assert "BroadcastHashJoin" not in _plan(kept)
+        assert "BroadcastHashJoin" in _plan(hinted)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
