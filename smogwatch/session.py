@@ -67,9 +67,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage like ``checkpoint()`` does, survives lost
     executors (the copy is on shared storage), and stores the rows columnar
-    and compressed, so later reads prune columns.
+    and compressed, so later reads prune columns. The copy is deleted when
+    the application ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(copy)
     return spark.read.schema(df.schema).parquet(path)
