@@ -11,13 +11,17 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.language import sample_per_label
 from smogwatch.llm.storage import cut
 
-_ALWAYS = ""  # a term that every document has; it carries the domains' own frequencies
+_ALWAYS = ""  # a term that every document has; it carries what the absence of all others says
+
+
+_TELLING = 40.0  # chance gives hardly any of a million terms such a distance
+_RATIO = 4.0  # a term is so many times as frequent in one domain as in another; weaker ones mostly tell a text's length
 
 
 def _terms(text: str) -> Column:
@@ -29,32 +33,39 @@ def _terms(text: str) -> Column:
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", domain: str = "domain",
-                max_texts: int = 4_000, max_terms: int = 5_000) -> DataFrame:
+                max_texts: int = 4_000, max_terms: int = 200, min_share: float = 0.03) -> DataFrame:
     """``(term, w0, w1, ...)``: what each of the most telling terms adds to each domain's log likelihood.
 
-    Learned from about ``max_texts`` texts of each domain, all domains being taken as equally frequent.
+    Learned from about ``max_texts`` different texts of each domain, all domains being taken as equally frequent.
+    A term has to occur in ``min_share`` of a domain's texts, so that the words of a few alike ones don't count.
     """
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(domain).alias("domain"))
-    sample = sample_per_label(rows.where(F.col("domain").isin(domains)), "domain", F.col("text"), max_texts)
-    seen = sample.select("domain", F.explode(_terms("text")).alias("term")).groupBy("term").pivot("domain", domains).count()
+    sample = sample_per_label(rows.where(F.col("domain").isin(domains)), "domain", F.col("text"), max_texts).distinct()
+    seen = cut(sample.select("domain", F.explode(_terms("text")).alias("term")).groupBy("term").pivot("domain", domains).count())
     counts = [F.coalesce(F.col(f"`{d}`"), F.lit(0)) for d in domains]
-    totals = [F.max(c).over(Window.partitionBy()) for c in counts]  # every text has the constant term
-    shares = [F.log((c + 0.1) / (t + 0.2)) for c, t in zip(counts, totals)]
-    weights = seen.select("term", reduce(add, counts).alias("n"), *[s.alias(f"w{i}") for i, s in enumerate(shares)])
-    columns = [F.col(f"w{i}") for i in range(len(domains))]
-    spread = (F.greatest(*columns) - F.least(*columns)) * F.sqrt("n") if len(domains) > 1 else F.col("n")
-    top = weights.where((F.col("term") != _ALWAYS) & (F.col("n") >= 5)).orderBy(F.desc(spread), "term").limit(max_terms)
-    mean = reduce(add, columns) / len(domains)
-    return cut(top.select("term", *[(c - mean).alias(f"w{i}") for i, c in enumerate(columns)])
-               .unionByName(labelled.sparkSession.range(1).select(
-                   F.lit(_ALWAYS).alias("term"), *[F.lit(0.0).alias(f"w{i}") for i in range(len(domains))])))
+    texts = seen.where(F.col("term") == _ALWAYS).select(*counts).first() or [0] * len(domains)
+    n, totals = reduce(add, counts), [F.lit(t) for t in texts]
+    # How far the term's counts are from those expected if it told nothing (chi-squared).
+    unlike = reduce(add, [F.try_divide((c - n * t / max(sum(texts), 1)) ** 2, n * t / max(sum(texts), 1)) for c, t in zip(counts, totals)])
+    common = F.greatest(*[F.try_divide(c, t) for c, t in zip(counts, totals)], F.lit(0.0))
+    shares = [(c + 0.5) / (t + 1.0) for c, t in zip(counts, totals)]
+    found = seen.select("term", unlike.alias("unlike"), common.alias("common"), *[s.alias(f"p{i}") for i, s in enumerate(shares)])
+    p = [F.col(f"p{i}") for i in range(len(domains))]
+    telling = ((F.col("term") != _ALWAYS) & (F.col("unlike") > _TELLING) & (F.col("common") >= min_share)
+               & (F.greatest(*p, F.lit(0.0)) > _RATIO * F.least(*p, F.lit(1.0))))
+    top = cut(found.where(telling).orderBy(F.desc("unlike"), "term").limit(max_terms))
+    present = top.select("term", *[F.log(q / (1 - q)).alias(f"w{i}") for i, q in enumerate(p)])
+    absent = top.agg(*[F.coalesce(F.sum(F.log(1 - q)), F.lit(0.0)).alias(f"w{i}") for i, q in enumerate(p)])
+    return present.unionByName(absent.withColumn("term", F.lit(_ALWAYS)))
 
 
 def domain_shares(docs: DataFrame, weights: DataFrame, n_domains: int, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, p0, p1, ...)``: words of each document and its posterior share in each domain."""
     n_words = F.size(F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"\s+"))
-    found = (docs.select(F.col(doc_id).alias("doc_id"), n_words.alias("n"), F.explode(_terms(text)).alias("term"))
+    # Words are counted before the terms are unfolded, or each term would count them again.
+    found = (docs.select(F.col(doc_id).alias("doc_id"), n_words.alias("n"), _terms(text).alias("terms"))
+             .select("doc_id", "n", F.explode("terms").alias("term"))
              .join(F.broadcast(weights), "term"))  # at most max_terms rows
     scores = found.groupBy("doc_id").agg(F.sum(F.when(F.col("term") == _ALWAYS, F.col("n"))).alias("n_tokens"),
                                          *[F.sum(f"w{i}").alias(f"s{i}") for i in range(n_domains)])
