@@ -4,7 +4,8 @@ A line is the set of its words, A-Z taken as a-z. Two lines match with a Jaccard
 least ``SIMILARITY``; then they share one of their rarest words: of n words, n - ceil(0.8 n) + 1 are
 enough to look at (prefix filter). Pairs are dropped early if their lengths, or the words left after
 the shared one, can't give the similarity (length and positional filters). The rest is verified on the
-full sets. Rarity is a count over all lines in 2^22 hashed cells; any fixed order gives the same matches.
+full sets. Before that, words are hashed to 128 bits: two sets differ in at least as many words as in bits.
+Rarity is a count over all lines in 2^22 hashed cells; any fixed order gives the same matches.
 
 A line goes if an earlier one matches it, in the order of document id and line, removed or not. It is
 first compared with the earliest line that shares a rare word, and only those that this doesn't settle
@@ -26,7 +27,7 @@ from smogwatch.llm.words import hash_words, list_array, mix, text_bytes
 SIMILARITY = (4, 5)
 _CELL_BITS = 22
 _CHUNK = 512  # documents sorted at once
-_LINE = "doc_id long, line int, h1 long, h2 long, n int, prefix array<long>"
+_LINE = "doc_id long, line int, h1 long, h2 long, n int, bits0 long, bits1 long, prefix array<long>"
 
 
 def _word_counts(docs: DataFrame) -> np.ndarray:
@@ -61,7 +62,7 @@ def _line_starts(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _describe(ids: pa.Array, texts: pa.Array, rarity: np.ndarray) -> pa.RecordBatch:
-    """A row for each line with words: its place, two hashes of its word set, the set's size and its prefix.
+    """A row for each line with words: its place, two hashes of its word set, the set's size, bits and prefix.
 
     A prefix entry is the word's rarity and hash, which also order the words, above its place in the line.
     """
@@ -80,11 +81,15 @@ def _describe(ids: pa.Array, texts: pa.Array, rarity: np.ndarray) -> pa.RecordBa
     entry = (place <= size - -(-SIMILARITY[0] * size // SIMILARITY[1])) & (code >> np.uint64(36) > 0) & (size > 3)
     ends = np.concatenate([[0], np.cumsum(entry)])[np.concatenate([begins, [len(order)]]).astype("int64")]
     packed = (code << np.uint64(16) | np.minimum(place, 0xFFFF).astype("uint64"))[entry]
+    bit = np.uint64(1) << (code & np.uint64(63))
+    lane = (code >> np.uint64(6) & np.uint64(1)).astype(bool)
+    bits = [np.bitwise_or.reduceat(np.where(lane == side, bit, np.uint64(0)), begins) if len(begins) else code for side in (False, True)]
     sums = [np.add.reduceat(mix(code ^ np.uint64(salt)), begins) if len(begins) else code for salt in (0, 1 << 60)]
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(text[used])), pa.array(number[used].astype("int32")), *[pa.array(s.view("int64")) for s in sums],
-         pa.array(sizes.astype("int32")), pa.ListArray.from_arrays(pa.array(ends.astype("int32")), pa.array(packed.view("int64")))],
-        ["doc_id", "line", "h1", "h2", "n", "prefix"])
+         pa.array(sizes.astype("int32")), *[pa.array(b.view("int64")) for b in bits],
+         pa.ListArray.from_arrays(pa.array(ends.astype("int32")), pa.array(packed.view("int64")))],
+        ["doc_id", "line", "h1", "h2", "n", "bits0", "bits1", "prefix"])
 
 
 def _described(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -99,11 +104,15 @@ def _described(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.mapInArrow(describe, _LINE)
 
 
-def _possible(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
-    """Length and positional filters for two sets that share the words at these places."""
+def _possible(later: str, earlier: str) -> Column:
+    """Whether two sets that share the word at these places can be similar, by their lengths, places and bits."""
     alike, of = SIMILARITY
+    of_both = lambda name: (F.col(f"{later}.{name}"), F.col(f"{earlier}.{name}"))
+    (n, other_n), (place, other_place) = of_both("n"), of_both("place")
     rest = F.least(n - place, other_n - other_place)
-    return (of * F.least(n, other_n) >= alike * F.greatest(n, other_n)) & ((alike + of) * rest >= alike * (n + other_n))
+    differ = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in map(of_both, ("bits0", "bits1"))), F.lit(0))
+    return ((F.col(f"{later}.at") > F.col(f"{earlier}.at")) & (of * F.least(n, other_n) >= alike * F.greatest(n, other_n))
+            & ((alike + of) * rest >= alike * (n + other_n)) & ((alike + of) * differ <= (of - alike) * (n + other_n)))
 
 
 def _matched(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -137,22 +146,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = cut(_described(docs, _rarity(_word_counts(docs))))
     at = F.struct("doc_id", "line")
-    classes = lines.groupBy("h1", "h2").agg(F.min(F.struct(at.alias("at"), "n", "prefix")).alias("first"))
+    classes = lines.groupBy("h1", "h2").agg(F.min(F.struct(at.alias("at"), "n", "bits0", "bits1", "prefix")).alias("first"))
     classes = cut(classes.select("h1", "h2", "first.*"))
-    entries = (classes.select("at", "n", F.explode("prefix").alias("entry"))
-               .select("at", "n", F.shiftright("entry", 16).alias("word"), F.col("entry").bitwiseAND(0xFFFF).cast("int").alias("place")))
-    hubs = (entries.groupBy("word").agg(F.min(F.struct("at", "n", "place")).alias("hub"), F.count(F.lit(1)).alias("rows"))
-            .where("rows > 1"))
-    near_hubs = cut(entries.join(hubs, "word").where(
-        (F.col("at") > F.col("hub.at")) & _possible(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
-        .select(F.col("at").alias("later"), F.col("hub.at").alias("earlier")).distinct())
-    settled = cut(_matched(near_hubs, docs))
-
-    open_entries = entries.join(settled, F.col("at") == F.col("later"), "left_anti")
-    earlier = entries.select("word", F.col("at").alias("earlier"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
-    others = cut(open_entries.join(earlier, "word").where(
-        (F.col("at") > F.col("earlier")) & _possible(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
-        .select(F.col("at").alias("later"), "earlier").distinct().join(near_hubs, ["later", "earlier"], "left_anti"))
+    entry = F.col("entry")
+    entries = (classes.select("at", "n", "bits0", "bits1", F.explode("prefix").alias("entry"))
+               .select(F.shiftright(entry, 16).alias("word"), F.struct(
+                   "at", "n", "bits0", "bits1", entry.bitwiseAND(0xFFFF).cast("int").alias("place")).alias("later")))
+    hubs = entries.groupBy("word").agg(F.min("later").alias("earlier"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    first_try = cut(entries.join(hubs, "word").where(_possible("later", "earlier"))
+                    .groupBy(F.col("later.at").alias("later")).agg(F.min("earlier.at").alias("earlier")))
+    settled = cut(_matched(first_try, docs))
+
+    still_open = entries.join(settled.withColumnRenamed("later", "done"), F.col("later.at") == F.col("done"), "left_anti")
+    others = cut(still_open.join(entries.withColumnRenamed("later", "earlier"), "word").where(_possible("later", "earlier"))
+                 .select(F.col("later.at").alias("later"), F.col("earlier.at").alias("earlier")).distinct()
+                 .join(first_try, ["later", "earlier"], "left_anti"))
     matched = settled.unionByName(_matched(others, docs)).withColumn("matched", F.lit(True))
 
     judged = classes.select("h1", "h2", "at").join(matched, F.col("at") == F.col("later"), "left")
