@@ -29,6 +29,11 @@ def round_binary_half_even(x: Column, digits: int = 1) -> Column:
         F.call_function("format_number", x, F.lit(pattern)).cast("double"))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text as a double if it is a decimal number; forms such as ``12d`` or ``0x1p3`` give NULL."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+
+
 def provider_number(text: Column) -> Column:
     """A provider's numeric field read as text.
 
@@ -36,7 +41,7 @@ def provider_number(text: Column) -> Column:
     providers' own clients treat it; any other text is parsed as a number
     and gives NULL when it is not one.
     """
-    return F.when(text.isNull() | (text == F.lit("")), F.lit(0.0)).otherwise(text.try_cast("double"))
+    return F.when(text.isNull() | (text == F.lit("")), F.lit(0.0)).otherwise(decimal_number(text))
 
 
 def epoch_seconds(ts: Column) -> Column:

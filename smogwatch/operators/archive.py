@@ -14,6 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogwatch.functions.numbers import decimal_number
+
 ARCHIVE_SOURCE = "openaq_archive"
 REQUIRED_COLUMNS = ("parameter", "datetime", "value", "lat", "lon")
 
@@ -75,17 +77,12 @@ def _row(path: Column, header: Column, line: Column) -> Column:
         (F.coalesce(_field(header, fields, "parameter") == F.lit("pm25"), F.lit(False))
          & (F.length(line) > 0)).alias("is_pm25"),
         sensor.alias("sensor_id"),
-        _field(header, fields, "value").try_cast("double").alias("value"),
-        _field(header, fields, "lat").try_cast("double").alias("lat"),
-        _field(header, fields, "lon").try_cast("double").alias("lon"),
+        decimal_number(_field(header, fields, "value")).alias("value"),
+        decimal_number(_field(header, fields, "lat")).alias("lat"),
+        decimal_number(_field(header, fields, "lon")).alias("lon"),
         ts.alias("ts"))
 
 
-def _accepted(r: Column) -> Column:
-    return (r["is_pm25"] & r["ts"].isNotNull() & r["value"].isNotNull()
-            & r["lat"].isNotNull() & r["lon"].isNotNull())
-
-
 def _with_lines(files: DataFrame) -> DataFrame:
     return (files.select("path", _lines(F.col("body")).alias("lines"))
             .withColumn("header", csv_fields(F.col("lines")[0])))

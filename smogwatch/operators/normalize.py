@@ -32,11 +32,11 @@ OUT_COLUMNS = [f.name for f in PROVIDER_READINGS.fields]
 
 
 def _is_object(payload: Column) -> Column:
-    return F.coalesce(F.ltrim(payload).startswith("{"), F.lit(False))
+    return F.coalesce(payload.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def _is_array(payload: Column) -> Column:
-    return F.coalesce(F.ltrim(payload).startswith("["), F.lit(False))
+    return F.coalesce(payload.rlike(r"^[ \t\r\n]*\["), F.lit(False))
 
 
 def _capped(items: Column, limit: Column | None) -> Column:
@@ -115,7 +115,8 @@ def normalize_purpleair(payloads: DataFrame, limit: Column | None = None,
                         with_observed: bool = False) -> DataFrame:
     """PurpleAir: pair each positional data row with the payload's field names."""
     pp = payloads.filter(F.col("requested_source") == "purpleair").withColumn("_body", purpleair_body())
-    rows = _explode(pp, F.col("_body")["data"], limit, extra=[F.col("_body")["fields"].alias("fields")])
+    both = F.when(F.col("_body")["fields"].isNotNull(), F.col("_body")["data"])
+    rows = _explode(pp, both, limit, extra=[F.col("_body")["fields"].alias("fields")])
     fields, row = F.col("fields"), F.col("item")
     extra = [_cell(fields, row, "last_seen").alias("observed_text")] if with_observed else []
     return _shape(rows, "purpleair",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smogwatch.functions.numbers import epoch_seconds, from_epoch_seconds
 from smogwatch.schemas import READING_COLUMNS, WIRE
@@ -27,15 +28,24 @@ def encode_messages(readings: DataFrame, keep=("id",)) -> DataFrame:
                            message_json().alias("message"))
 
 
+def _as_only_item(value: Column) -> Column:
+    """The message's text in brackets: valid JSON with one item only if the message is one JSON value.
+
+    NULL unless the bytes are UTF-8 and start an object.
+    """
+    text = value.cast("string")
+    usable = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
+    return F.when(usable, F.concat(F.lit("["), text, F.lit("]")))
+
+
 def decoded_struct(value: Column) -> Column:
     """The eight reading fields of a message, parsed with the declared wire schema.
 
     A field that is missing, null or of the wrong JSON type is NULL; a value
     that is not a JSON object gives NULL in every field.
     """
-    text = value.cast("string")
-    is_object = F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-    return F.when(is_object, F.from_json(text, WIRE))
+    items = F.from_json(_as_only_item(value), T.ArrayType(WIRE))
+    return F.when(F.size(items) == 1, items[0])
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -56,7 +66,8 @@ def bad_messages(messages: DataFrame) -> DataFrame:
     The value is parsed once as a variant so that JSON types are exact: a
     quoted number is text, not a number.
     """
-    v = F.try_parse_json(F.col("value").cast("string"))
+    only = F.try_parse_json(_as_only_item(F.col("value")))
+    v = F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def numeric(path: str) -> Column:

@@ -13,7 +13,7 @@ from smogwatch import schemas
 from smogwatch.plans.jobs import INGEST_COLUMNS
 from smogwatch.session import read_table, run_folder, use_utc
 from smogwatch.sources import topic
-from smogwatch.sources.tables import path_exists
+from smogwatch.sources.tables import path_exists, read_rows
 from smogwatch.streaming import aggregates
 from smogwatch.streaming.alerts import start_alert_stream
 from smogwatch.streaming.ingest import read_payload_stream, start_ingest_stream
@@ -29,7 +29,7 @@ def _topic_stream(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def _read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schemas.ALERTS)
-    return spark.read.schema(schemas.ALERTS).parquet(sink)
+    return read_rows(spark, sink, schemas.ALERTS)
 
 
 def stream_alerts_drain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     if not path_exists(spark, f"{run}/alerts"):
         return spark.createDataFrame([], "level string, alerts bigint")
-    alerts = spark.readStream.schema(schemas.ALERTS).parquet(f"{run}/alerts")
+    alerts = spark.readStream.schema(schemas.ALERTS).option("recursiveFileLookup", "true").parquet(f"{run}/alerts")
     q2 = aggregates.start_level_counts(alerts, f"{run}/levels", f"{run}/checkpoint-levels", once=True)
     q2.awaitTermination()
     if not path_exists(spark, f"{run}/levels"):
@@ -93,4 +93,4 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     if not path_exists(spark, f"{run}/readings"):
         return spark.createDataFrame([], schemas.PROVIDER_READINGS)
-    return spark.read.parquet(f"{run}/readings").select(*INGEST_COLUMNS)
+    return read_rows(spark, f"{run}/readings", schemas.PROVIDER_READINGS).select(*INGEST_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,30 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     return True
 
 
+def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a table that batch jobs and streams both write to.
+
+    Batch jobs add files to the table's folder; each stream adds a folder of
+    its own for every micro-batch.
+    """
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def batch_appender(path: str, checkpoint: str):
+    """A ``foreachBatch`` function that adds micro-batches to the table at ``path``.
+
+    The folder's name comes from the stream's checkpoint and the batch number,
+    so a replayed batch replaces its own rows and no others. Spark's own file
+    sink would hide all files that it did not write itself.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/stream-{stream}-{batch_id}")
+
+    return write
+
+
 def append(df: DataFrame, path: str, schema: T.StructType | None = None,
            skip_empty: bool = False) -> int | None:
     """Append rows; returns the number written (counted during the write)."""
@@ -70,7 +96,8 @@ def max_id(spark: SparkSession, paths: list[str], name: str = "id") -> int:
     existing = [p for p in paths if path_exists(spark, p)]
     if not existing:
         return 0
-    row = spark.read.parquet(*existing).agg(F.max(name)).first()
+    ids = T.StructType([T.StructField(name, T.LongType())])
+    row = spark.read.schema(ids).option("recursiveFileLookup", "true").parquet(*existing).agg(F.max(name)).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 

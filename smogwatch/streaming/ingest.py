@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from smogwatch.operators.normalize import provider_union
 from smogwatch.operators.quality import Box, quality_filter
 from smogwatch.schemas import PAYLOADS
+from smogwatch.sources.tables import batch_appender
+from smogwatch.sources.topic import table_pattern
 
 # Stored ids of streamed readings pack their provenance: payload id in the
 # high bits, item position in the low 20 (poll pages hold at most 1,000 items).
@@ -26,11 +28,9 @@ POSITION_BITS = 20
 def read_payload_stream(spark: SparkSession, folder: str, *, file_name: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(PAYLOADS)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_pattern(spark, folder, file_name) if file_name else folder)
 
 
 def ingest_rows(payloads: DataFrame, settings: DataFrame, box: Box | None = None,
@@ -45,7 +45,7 @@ def start_ingest_stream(payloads: DataFrame, settings: DataFrame, sink: str, che
     rows = ingest_rows(payloads, settings, box)
     stamped = rows.withColumn(
         "id", F.shiftleft(F.col("payload_id"), POSITION_BITS) + F.col("position"))
-    writer = (stamped.writeStream.format("parquet").outputMode("append")
+    writer = (stamped.writeStream.outputMode("append").foreachBatch(batch_appender(sink, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    return writer.start(sink)
+    return writer.start()

@@ -277,17 +277,6 @@ def batch_dedup(candidates: list[dict], window_seconds: int) -> set:
     return kept
 
 
-def aqi(c):
-    """AQI of a concentration by the first band whose upper bound is at least c."""
-    from smogwatch.functions.aqi import PM25_BANDS
-    if c is None or c < 0:
-        return None
-    for c_lo, c_hi, i_lo, i_hi, cat in PM25_BANDS:
-        if c <= c_hi:
-            return round((i_hi - i_lo) / (c_hi - c_lo) * (c - c_lo) + i_lo), cat
-    return PM25_BANDS[-1][3], PM25_BANDS[-1][4]
-
-
 def source_audit(data_dir: str) -> dict:
     payloads = table(data_dir, "provider_payloads")
     newest = {}

@@ -12,6 +12,8 @@ from smogwatch.plans import alerts, jobs, readings, streams
 from smogwatch.schemas import ALERTS, PAYLOADS, READINGS, SOURCE_SETTINGS
 from smogwatch.session import run_folder
 from smogwatch.sources import topic
+from smogwatch.schemas import ALERTS
+from smogwatch.sources.tables import read_rows
 from smogwatch.streaming.alerts import start_alert_stream
 from tests import brute
 from tests.compare import assert_same_rows
@@ -70,7 +72,7 @@ def test_stream_restart_adds_nothing(spark):
         q = start_alert_stream(topic.read_topic_stream(spark, d, file_name="reading_messages.parquet"),
                                f"{run}/alerts", f"{run}/ck", once=True)
         q.awaitTermination()
-    assert spark.read.parquet(f"{run}/alerts").count() == len(_qualifying_keys(spark, d))
+    assert read_rows(spark, f"{run}/alerts", ALERTS).count() == len(_qualifying_keys(spark, d))
 
 
 def test_stream_dedup_across_batches(spark):
@@ -103,7 +105,7 @@ def test_stream_dedup_across_batches(spark):
                            f"{run}/alerts", f"{run}/ck")
     q.awaitTermination()
     got = sorted((r.sensor_id, int((r.ts - T0).total_seconds() // 60))
-                 for r in spark.read.parquet(f"{run}/alerts").collect())
+                 for r in read_rows(spark, f"{run}/alerts", ALERTS).collect())
     assert got == [("a", 0), ("a", 202), ("b", 200)]
 
 

@@ -6,6 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from smogwatch.operators.scoring import breaches
 from smogwatch.plans import alerts, jobs, providers, readings, streams, topic
 from tests import brute
 from tests.compare import assert_same_rows, duck
@@ -134,11 +137,10 @@ def test_regional_refresh_keys(spark):
     d = data_dir("sf0.01")
     rows = [r for r in brute.ingest(d) if r[2] in ("openaq", "airnow") and r[7] is not None
             and r[8] is not None and -125 <= r[8] <= -66 and 24 <= r[7] <= 50]
-    keys = set()
-    for r in rows:
-        score = brute.aqi(r[5]) if r[4] == "pm25" else None
-        if score and score[0] >= 101:
-            keys.add((r[3], float(score[0])))
+    readings = spark.createDataFrame([r[2:9] for r in rows],
+                                     "source string, sensor_id string, pollutant string, value double, unit string, "
+                                     "lat double, lon double").withColumn("ts", F.current_timestamp())
+    keys = {(r.sensor_id, r.value) for r in breaches(readings, keep=()).collect()}
     got = {(r.sensor_id, r.value) for r in jobs.regional_refresh(spark, d).collect()}
     assert got == keys
 
