@@ -4,8 +4,8 @@ One hash of each shingle gives all minima: its top bits choose one of the signat
 each bin keeps its smallest hash (one-permutation hashing). An empty bin takes the value of the
 first filled bin in an order of its own, the same for all documents (optimal densification).
 Documents that agree on all bins of a band share a bucket, where each is compared with one hub
-alone, so a bucket of n documents gives n - 1 pairs. Only where a bucket's documents don't all end
-in one component are the smaller parts compared with the rest of it. Documents with equal sets
+alone, so a bucket of n documents gives n - 1 pairs. Those that stay apart are compared with other
+hubs in further turns while that finds links, and what is still apart then with the rest of the bucket. Documents with equal sets
 are one class from the start. Every link is confirmed on the full sets.
 """
 
@@ -23,6 +23,7 @@ from smogwatch.llm.storage import cut
 from smogwatch.llm.words import hash_words, list_array, mix, shingles, text_bytes
 
 BANDS, BAND_SIZE = 32, 8
+_TURNS = 8
 _BINS = BANDS * BAND_SIZE
 _EDGES = np.arange(_BINS, dtype="uint64") << np.uint64(64 - _BINS.bit_length() + 1)
 # For each bin, all bins in a random order of its own.
@@ -66,15 +67,17 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are as similar as asked."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def sets(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch["id"], list_array(_sets(batch["text"], size), pa.int64())],
                                              ["id", "items"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    items = cut(docs.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, items array<long>"))
+    return docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, items array<long>")
+
+
+def _confirmed(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are as similar as asked."""
     of = lambda column: items.select(F.col("id").alias(column), F.col("items").alias(f"{column}_items"))
     shared = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - shared
@@ -96,20 +99,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = (signed.select("id", "n_shingles", "bands").join(classes.select("id"), "id", "left_semi")
                .dropDuplicates(["id"]))
     buckets = members.select("id", "n_shingles", F.explode("bands").alias("key"))
-    # The hub is the member with the smallest hash, which is mostly the same in all of a group's buckets.
-    hubs = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id", "n_shingles")).alias("hub"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
-    shared = cut(buckets.join(hubs, "key"))
+    several = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = cut(buckets.join(several, "key"))
+    items = cut(_full_sets(docs, shared.select("id").distinct(), shingle_words))
     similar_size = lambda x, y: 100 * F.least(x, y) >= min_percent * F.greatest(x, y)
-    stars = cut(shared.where((F.col("id") != F.col("hub.id")) & similar_size(F.col("n_shingles"), F.col("hub.n_shingles")))
-                .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = cut(_confirmed(stars, docs, shingle_words, min_percent))
 
-    rest = cut(_unsettled(shared, components(links), similar_size)
-               .join(stars, ["a", "b"], "left_anti")
-               .join(stars.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+    placed, links = shared.withColumn("component", F.col("id")), None
+    for turn in range(_TURNS):
+        new = cut(_confirmed(_with_hubs(placed, turn, similar_size), items, min_percent))
+        links = new if links is None else links.unionByName(new)
+        placed = cut(shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")))
+        if turn and new.isEmpty():
+            break
+    rest = cut(_unsettled(placed, similar_size))
     if not rest.isEmpty():
-        links = links.unionByName(_confirmed(rest, docs, shingle_words, min_percent))
+        links = links.unionByName(_confirmed(rest, items, min_percent))
     found = components(links).withColumnRenamed("id", "class_id")
     groups = classes.withColumnRenamed("id", "class_id").join(found, "class_id", "left")
     return (signed.select("id", "n_shingles", "digest").join(groups, "digest", "left")
@@ -118,13 +122,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _unsettled(shared: DataFrame, found: DataFrame, similar_size) -> DataFrame:
-    """Pairs within buckets whose members are in several components so far.
+def _with_hubs(placed: DataFrame, turn: int, similar_size) -> DataFrame:
+    """Each bucket's members paired with one of them, its hub, unless they are in one component already.
+
+    The hub comes first in an order by hash that changes with the turn but not with the bucket, so a group's
+    buckets mostly have the same one.
+    """
+    hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n_shingles", "component")).alias("hub"))
+    apart = F.col("component") != F.col("hub.component")
+    return (placed.join(hubs, "key").where(apart & similar_size(F.col("n_shingles"), F.col("hub.n_shingles")))
+            .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def _unsettled(placed: DataFrame, similar_size) -> DataFrame:
+    """Pairs within buckets whose members are in several components after all turns.
 
     Members outside a bucket's largest component are paired with those of other components.
     """
-    placed = (shared.select("key", "id", "n_shingles").join(found, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("key", F.col("top.component").alias("largest")))
