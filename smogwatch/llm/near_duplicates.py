@@ -23,7 +23,7 @@ from smogwatch.llm.storage import cut
 from smogwatch.llm.words import hash_words, list_array, mix, shingles, text_bytes
 
 BANDS, BAND_SIZE = 32, 8
-_TURNS = 8
+_TURNS = 3
 _BINS = BANDS * BAND_SIZE
 _EDGES = np.arange(_BINS, dtype="uint64") << np.uint64(64 - _BINS.bit_length() + 1)
 # For each bin, all bins in a random order of its own.
