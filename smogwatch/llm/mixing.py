@@ -36,7 +36,7 @@ def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", dom
                 max_texts: int = 4_000, max_terms: int = 200, min_share: float = 0.03) -> DataFrame:
     """``(term, w0, w1, ...)``: what each of the most telling terms adds to each domain's log likelihood.
 
-    Learned from about ``max_texts`` different texts of each domain, all domains being taken as equally frequent.
+    Learned from about ``max_texts`` different texts of each domain.
     A term has to occur in ``min_share`` of a domain's texts, so that the words of a few alike ones don't count.
     """
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(domain).alias("domain"))
@@ -55,7 +55,9 @@ def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", dom
                & (F.greatest(*p, F.lit(0.0)) > _RATIO * F.least(*p, F.lit(1.0))))
     top = cut(found.where(telling).orderBy(F.desc("unlike"), "term").limit(max_terms))
     present = top.select("term", *[F.log(q / (1 - q)).alias(f"w{i}") for i, q in enumerate(p)])
-    absent = top.agg(*[F.coalesce(F.sum(F.log(1 - q)), F.lit(0.0)).alias(f"w{i}") for i, q in enumerate(p)])
+    # Without any telling term a text has the labelled texts' own shares.
+    absent = top.agg(*[(F.coalesce(F.sum(F.log(1 - q)), F.lit(0.0)) + F.log(F.lit(t + 0.5))).alias(f"w{i}")
+                       for i, (q, t) in enumerate(zip(p, texts))])
     return present.unionByName(absent.withColumn("term", F.lit(_ALWAYS)))
 
 
