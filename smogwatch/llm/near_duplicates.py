@@ -4,9 +4,10 @@ One hash of each shingle gives all minima: its top bits choose one of the signat
 each bin keeps its smallest hash (one-permutation hashing). An empty bin takes the value of the
 first filled bin in an order of its own, the same for all documents (optimal densification).
 Documents that agree on all bins of a band share a bucket, where each is compared with one hub
-alone, so a bucket of n documents gives n - 1 pairs. Those that stay apart are compared with other
-hubs in further turns while that finds links, and what is still apart then with the rest of the bucket. Documents with equal sets
-are one class from the start. Every link is confirmed on the full sets.
+alone, so a bucket of n documents gives n - 1 pairs. The hub is the document that shares most buckets
+with others: of a text and its edited copies that is the text itself, which links with all of them.
+What stays apart is compared with the rest of its bucket, unless parity bits show that it can't link.
+Documents with equal sets are one class from the start. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.graph import components
@@ -23,7 +24,7 @@ from smogwatch.llm.storage import cut
 from smogwatch.llm.words import hash_words, list_array, mix, shingles, text_bytes
 
 BANDS, BAND_SIZE = 32, 8
-_TURNS = 3
+_PARITY_WORDS = 16
 _BINS = BANDS * BAND_SIZE
 _EDGES = np.arange(_BINS, dtype="uint64") << np.uint64(64 - _BINS.bit_length() + 1)
 # For each bin, all bins in a random order of its own.
@@ -49,12 +50,21 @@ def band_keys(bins: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity(sets: np.ndarray) -> np.ndarray:
+    """1,024 bits, each the parity of the number of hashes that fall to it.
+
+    Sets whose bits differ in n places differ in at least n hashes.
+    """
+    odd = np.bincount((sets & np.uint64(64 * _PARITY_WORDS - 1)).astype("int64"), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype("uint8")).view("uint64")
+
+
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return shingles(*hash_words(*text_bytes(texts)), size)
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``id``, ``n_shingles``, a digest of the whole set and the band keys (none for an empty text)."""
+    """``id``, ``n_shingles``, a digest of the whole set, the band keys (none for an empty text) and parity bits."""
     def sign(batches):
         for batch in batches:
             sets = _sets(batch["text"], size)
@@ -62,9 +72,10 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
             keys = [band_keys(signature(s)) if len(s) else s for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
-                 list_array(keys, pa.int64())], ["id", "n_shingles", "digest", "bands"])
+                 list_array(keys, pa.int64()), list_array([parity(s) for s in sets], pa.int64())],
+                ["id", "n_shingles", "digest", "bands", "parity"])
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, bands array<long>, parity array<long>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -99,19 +110,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = (signed.select("id", "n_shingles", "bands").join(classes.select("id"), "id", "left_semi")
                .dropDuplicates(["id"]))
     buckets = members.select("id", "n_shingles", F.explode("bands").alias("key"))
-    several = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    several = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut(buckets.join(several, "key"))
     items = cut(_full_sets(docs, shared.select("id").distinct(), shingle_words))
-    similar_size = lambda x, y: 100 * F.least(x, y) >= min_percent * F.greatest(x, y)
-
-    placed, links = shared.withColumn("component", F.col("id")), None
-    for turn in range(_TURNS):
-        new = cut(_confirmed(_with_hubs(placed, turn, similar_size), items, min_percent))
-        links = new if links is None else links.unionByName(new)
-        placed = cut(shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")))
-        if turn and new.isEmpty():
-            break
-    rest = cut(_unsettled(placed, similar_size))
+
+    links = cut(_confirmed(_with_hubs(shared, min_percent), items, min_percent))
+    placed = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rest = cut(_unsettled(placed, signed.select("id", "parity").dropDuplicates(["id"]), min_percent))
     if not rest.isEmpty():
         links = links.unionByName(_confirmed(rest, items, min_percent))
     found = components(links).withColumnRenamed("id", "class_id")
@@ -122,29 +127,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _with_hubs(placed: DataFrame, turn: int, similar_size) -> DataFrame:
-    """Each bucket's members paired with one of them, its hub, unless they are in one component already.
+def _similar_size(n: Column, other_n: Column, min_percent: int) -> Column:
+    return 100 * F.least(n, other_n) >= min_percent * F.greatest(n, other_n)
 
-    The hub comes first in an order by hash that changes with the turn but not with the bucket, so a group's
-    buckets mostly have the same one.
-    """
-    hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "n_shingles", "component")).alias("hub"))
-    apart = F.col("component") != F.col("hub.component")
-    return (placed.join(hubs, "key").where(apart & similar_size(F.col("n_shingles"), F.col("hub.n_shingles")))
+
+def _with_hubs(shared: DataFrame, min_percent: int) -> DataFrame:
+    """Each bucket's members paired with its hub, the one that meets most others in all its buckets."""
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = shared.join(met, "id").groupBy("key").agg(F.min(F.struct(-F.col("met"), "id", "n_shingles")).alias("hub"))
+    similar = _similar_size(F.col("n_shingles"), F.col("hub.n_shingles"), min_percent)
+    return (shared.join(hubs, "key").where((F.col("id") != F.col("hub.id")) & similar)
             .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
 
 
-def _unsettled(placed: DataFrame, similar_size) -> DataFrame:
-    """Pairs within buckets whose members are in several components after all turns.
+def _unsettled(placed: DataFrame, bits: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs that may link within buckets whose members are still in several components.
 
-    Members outside a bucket's largest component are paired with those of other components.
+    Members outside a bucket's largest component are paired with those of other components. Sets of n and m
+    hashes that are similar enough differ in at most (100 - p) / (100 + p) of n + m hashes.
     """
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
                .where("parts > 1").select("key", F.col("top.component").alias("largest")))
-    mixed = cut(placed.join(largest, "key"))
-    outside = mixed.where("component <> largest").select(
-        "key", F.col("id").alias("a"), F.col("component").alias("a_part"), F.col("n_shingles").alias("a_n"))
-    other = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("b_part"), F.col("n_shingles").alias("b_n"))
-    return (outside.join(other, "key").where((F.col("a_part") != F.col("b_part")) & similar_size(F.col("a_n"), F.col("b_n")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    mixed = cut(placed.select("key", "id", "n_shingles", "component").join(largest, "key").join(bits, "id"))
+    outside, other = mixed.where("component <> largest").alias("a"), mixed.alias("b")
+    n, other_n = F.col("a.n_shingles"), F.col("b.n_shingles")
+    differ = sum((F.bit_count(F.get("a.parity", F.lit(i)).bitwiseXOR(F.get("b.parity", F.lit(i))))
+                  for i in range(_PARITY_WORDS)), F.lit(0))
+    possible = (_similar_size(n, other_n, min_percent) & (F.col("a.component") != F.col("b.component"))
+                & ((100 + min_percent) * differ <= (100 - min_percent) * (n + other_n)))
+    return (outside.join(other, (F.col("a.key") == F.col("b.key")) & possible)
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())

@@ -1,11 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from smogwatch.llm.graph import components
-from smogwatch.llm.near_duplicates import near_duplicates
+from smogwatch.llm.near_duplicates import near_duplicates, parity
 from smogwatch.llm.words import hash_words, text_bytes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -76,3 +77,12 @@ def test_word_hashes_do_not_depend_on_blocks_or_slices():
     hashes, starts = hash_words(*text_bytes(texts))
     assert (starts[1:] - starts[:-1]).tolist() == [0, 3, 0, 2, 1, 2, 1]
     assert len(set(hashes[:3].tolist())) == 1 and hashes[3] != hashes[4] and hashes[-1] == hashes[0]
+
+
+def test_parity_bits_never_rule_out_a_link():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 400, 5_000):
+        a = np.unique(rng.integers(0, 1 << 63, size).astype("uint64"))
+        b = np.union1d(a[len(a) // 10:], rng.integers(0, 1 << 63, size // 10).astype("uint64"))
+        differ = sum(int(x).bit_count() for x in parity(a) ^ parity(b))
+        assert differ <= len(np.setxor1d(a, b))
