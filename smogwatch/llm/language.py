@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogwatch.llm.storage import cut
+
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 4
@@ -79,8 +81,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
                   max_grams: int = 60_000) -> LanguageModel:
     """Count words and n-grams in about ``max_texts`` labelled texts of each language.
 
-    The ``max_grams`` most frequent words and as many n-grams of each language are kept, so the
-    model is small enough to broadcast. Rows with a NULL text or language are left out.
+    Up to ``max_grams`` words and as many n-grams of each length are kept for each language, the most
+    frequent ones, so the model is small enough to broadcast. Of equally frequent ones all stay or none. Rows with a NULL text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sample = sample_per_label(rows, "lang", F.col("text"), max_texts)
@@ -91,10 +93,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     grams = words.select("lang", F.explode(pieces).alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     both = (words.select("lang", F.concat(F.lit("^"), "word", F.lit("$")).alias("gram"), "n", F.lit(0).alias("size"))
             .unionByName(grams.withColumn("size", F.length("gram"))))
+    both = cut(both)
+    # Grams are chosen by how many are as frequent, so that only the distinct counts of a language are sorted.
     kind = Window.partitionBy("lang", "size")
-    top = (both.withColumn("total", F.sum("n").over(kind))
-           .withColumn("place", F.row_number().over(kind.orderBy(F.desc("n"), "gram")))
-           .where(F.col("place") <= max_grams).drop("place").toPandas())
+    fitting = (both.groupBy("lang", "size", "n").agg(F.count(F.lit(1)).alias("grams"))
+               .withColumn("total", F.sum(F.col("n") * F.col("grams")).over(kind))
+               .withColumn("kept", F.sum("grams").over(kind.orderBy(F.desc("n"))))
+               .where(F.col("kept") <= max_grams).select("lang", "size", "n", "total"))
+    top = both.join(fitting, ["lang", "size", "n"]).toPandas()
     return _model(top, max_grams)
 
 
