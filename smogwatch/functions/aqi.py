@@ -60,13 +60,6 @@ def aqi_category(value: Column | str, bands: Sequence[Band] = PM25_BANDS) -> Col
     return expr.otherwise(F.lit(bands[-1][4]))
 
 
-def aqi_struct(value: Column | str, bands: Sequence[Band] = PM25_BANDS) -> Column:
-    """``struct<aqi:int, category:string>``, NULL when the value has no index."""
-    c = _col(value)
-    return F.when(aqi_index(c, bands).isNull(), F.lit(None)).otherwise(
-        F.struct(aqi_index(c, bands).alias("aqi"), aqi_category(c, bands).alias("category")))
-
-
 def _sql_case(bands: Sequence[Band], pick_index: bool) -> str:
     parts = ["CASE WHEN c IS NULL OR c < 0 THEN NULL"]
     for c_lo, c_hi, i_lo, i_hi, category in bands:

@@ -11,13 +11,10 @@ from smogwatch.functions.aqi import PM25_BANDS, Band, aqi_category, aqi_index
 from smogwatch.functions.geo import located
 from smogwatch.functions.numbers import round_binary_half_even
 from smogwatch.operators.quality import is_pm25
+from smogwatch.operators.reports import newest_first
 
 STATION_CAP = 5000
 
-def newest_first() -> tuple:
-    """NULL ts first (PostgreSQL's DESC), then ts descending, then id descending."""
-    return (F.col("ts").desc_nulls_first(), F.col("id").desc())
-
 
 def newest_per_sensor(rows: DataFrame) -> DataFrame:
     """Each sensor's newest row: NULL ts counts as newest, then the largest id.

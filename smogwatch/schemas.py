@@ -101,11 +101,6 @@ PROVIDER_READINGS = T.StructType([
     T.StructField("ts", T.TimestampType()),
 ])
 
-POINT = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-])
-
 TABLE_SCHEMAS = {
     "readings": READINGS,
     "alerts": ALERTS,
