@@ -45,7 +45,8 @@ def decoded_struct(value: Column) -> Column:
     that is not a JSON object gives NULL in every field.
     """
     items = F.from_json(_as_only_item(value), T.ArrayType(WIRE))
-    return F.when(F.size(items) == 1, items[0])
+    # Within the lambda the parsed items are used twice but parsed once.
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
