@@ -110,10 +110,13 @@ def hotspot_cells(readings: DataFrame, cell: float = 0.5, start=None, end=None,
     """Grid cells of ``cell`` degrees with their breach counts and shares."""
     aqi = aqi_index("value", bands)
     size = F.lit(float(cell))
+
+    def corner(degrees: str) -> Column:  # floor gives a whole number, which can't be NaN
+        return F.when(F.isnan(degrees), F.col(degrees)).otherwise((F.floor(F.col(degrees) / size) * size).cast("double"))
+
     return (_plausible_pm25_in_period(readings, start, end)
             .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-            .groupBy((F.floor(F.col("lat") / size) * size).cast("double").alias("cell_lat"),
-                     (F.floor(F.col("lon") / size) * size).cast("double").alias("cell_lon"))
+            .groupBy(corner("lat").alias("cell_lat"), corner("lon").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("n_readings"),
                  F.count_distinct("sensor_id").alias("n_sensors"),
                  F.count_if(aqi >= F.lit(threshold)).alias("n_breaches"),
