@@ -1,10 +1,15 @@
-"""Command line: run a report, the source audit, an alert drain or a trend refresh.
+"""Command line: reports and the source audit over given tables, and jobs that keep lasting tables.
 
     python -m smogwatch.cli report monthly_trends /data/air --out /data/out/trends
-    python -m smogwatch.cli audit /data/air          # exit status 1 if a source fails
-    python -m smogwatch.cli drain /data/air          # drain the topic once into alerts
-
-On a cluster, submit ``smogwatch/cli.py`` with ``spark-submit`` and the same arguments.
+    python -m smogwatch.cli audit /data/air                  # exit status 1 if a source fails
+    python -m smogwatch.cli ingest /data/air /data/tables --sources openaq airnow
+    python -m smogwatch.cli backfill /data/archive /data/tables --locations 7 9 --start 2025-01-01
+    python -m smogwatch.cli drain /data/tables               # drain the topic once into alerts
+    python -m smogwatch.cli refresh-trends /data/tables
+
+The last four add to the tables ``readings``, ``topic``, ``alerts`` and ``trends`` of the folder that they name.
+On a cluster, zip the package and run ``spark-submit --py-files smogwatch.zip smogwatch/cli.py`` with the same
+arguments.
 """
 
 from __future__ import annotations
@@ -13,11 +18,19 @@ import argparse
 import inspect
 import logging
 import sys
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from smogwatch.plans import alerts, jobs, providers, readings, streams, topic
+from smogwatch import schemas
+from smogwatch.functions.aqi import ALERT_AQI
+from smogwatch.plans import alerts, jobs, providers, readings, topic
+from smogwatch.session import read_table, use_utc
+from smogwatch.sources import archive, tables
+from smogwatch.sources.topic import TOPIC, read_topic_stream
+from smogwatch.streaming.alerts import DEDUP_WINDOW, start_alert_stream
 
+log = logging.getLogger("smogwatch")
 
 
 def _queries(module) -> dict:
@@ -35,34 +48,94 @@ def _queries(module) -> dict:
 REPORTS = {k: v for m in (readings, alerts, providers, topic) for k, v in _queries(m).items()}
 
 
-def main(argv: list[str] | None = None) -> int:
+def report(spark: SparkSession, args: argparse.Namespace) -> int:
+    df = REPORTS[args.name](spark, args.data_dir)
+    if args.out:
+        df.write.mode("overwrite").parquet(args.out)
+    else:
+        df.show(truncate=False)
+    return 0
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    return providers.audit_exit_code(providers.source_audit(spark, args.data_dir))
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    cat = jobs.Catalog(args.tables)
+    payloads = tables.spread_small(read_table(spark, args.data_dir, "provider_payloads"))
+    rows = jobs.ingest(spark, payloads, read_table(spark, args.data_dir, "source_settings"), cat.readings, cat.topic,
+                       args.box, args.sources)
+    log.info("ingested %d readings", rows.count())
+    return 0
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    cat = jobs.Catalog(args.tables)
+    chosen = (args.locations, args.start, args.end)
+    _, written, empty = jobs.backfill(spark, archive.read_archive_dir(spark, args.archive, *chosen), cat.readings)
+    broken = archive.unreadable_files(spark, args.archive, *chosen)
+    jobs.report_empty_files(spark, empty.unionByName(broken), cat, written)
+    return 0
+
+
+def drain(spark: SparkSession, args: argparse.Namespace) -> int:
+    cat = jobs.Catalog(args.tables)
+    messages = read_topic_stream(spark, cat.topic, bootstrap=args.bootstrap, topic=args.topic, starting=args.start)
+    follow = args.follow is not None
+    start_alert_stream(messages, cat.alerts, f"{cat.checkpoints}/alerts", once=not follow,
+                       interval=f"{args.follow} seconds" if follow else None, threshold=args.threshold,
+                       dedup_window=args.window).awaitTermination()
+    return 0
+
+
+def refresh_trends(spark: SparkSession, args: argparse.Namespace) -> int:
+    cat = jobs.Catalog(args.tables)
+    written = jobs.refresh_trends(spark, tables.read_rows(spark, cat.readings, schemas.READINGS), cat.trends)
+    log.info("wrote %d trend rows", written)
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smogwatch")
     sub = parser.add_subparsers(dest="command", required=True)
-    rep = sub.add_parser("report", help="run a read-only query and write or show its rows")
-    rep.add_argument("name", choices=sorted(REPORTS))
-    rep.add_argument("data_dir")
-    rep.add_argument("--out", help="parquet folder to write; shows 20 rows when omitted")
-    for name in ("audit", "drain", "refresh-trends", "backfill", "ingest"):
-        p = sub.add_parser(name)
-        p.add_argument("data_dir")
-    args = parser.parse_args(argv)
 
+    def command(run, help_text: str, *folders: str) -> argparse.ArgumentParser:
+        added = sub.add_parser(run.__name__.replace("_", "-"), help=help_text)
+        added.set_defaults(run=run)
+        for folder in folders:
+            added.add_argument(folder)
+        return added
+
+    p = command(report, "run a query and write or show its rows")
+    p.add_argument("name", choices=sorted(REPORTS))
+    p.add_argument("data_dir")
+    p.add_argument("--out", help="parquet folder to write; shows 20 rows when omitted")
+    command(audit, "judge each provider by its newest response", "data_dir")
+    p = command(ingest, "add landed provider responses to the history and the topic", "data_dir", "tables")
+    p.add_argument("--sources", nargs="+", help="providers to take; all configured ones when omitted")
+    p.add_argument("--box", nargs=4, type=float, metavar=("MIN_LON", "MIN_LAT", "MAX_LON", "MAX_LAT"))
+    p = command(backfill, "add archive day files to the history", "archive", "tables")
+    p.add_argument("--locations", nargs="+")
+    p.add_argument("--start", type=date.fromisoformat, help="first day")
+    p.add_argument("--end", type=date.fromisoformat, help="last day")
+    p = command(drain, "raise alerts from the topic", "tables")
+    p.add_argument("--bootstrap", help="Kafka servers; the topic folder among the tables when omitted")
+    p.add_argument("--topic", default=TOPIC)
+    p.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a first run starts")
+    p.add_argument("--threshold", type=int, default=ALERT_AQI, help="AQI from which a reading raises an alert")
+    p.add_argument("--window", default=DEDUP_WINDOW, help="how long equal alerts of a sensor are held back")
+    p.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
+    command(refresh_trends, "rebuild the monthly trends of the history", "tables")
+    return parser
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"smogwatch-{args.command}").getOrCreate()
-    if args.command == "report":
-        df = REPORTS[args.name](spark, args.data_dir)
-        if args.out:
-            df.write.mode("overwrite").parquet(args.out)
-        else:
-            df.show(truncate=False)
-        return 0
-    if args.command == "audit":
-        return providers.audit_exit_code(providers.source_audit(spark, args.data_dir))
-    runners = {"drain": streams.stream_alerts_drain, "refresh-trends": jobs.trend_refresh,
-               "backfill": jobs.archive_backfill, "ingest": jobs.ingest_payloads}
-    out = runners[args.command](spark, args.data_dir)
-    logging.getLogger("smogwatch").info("%s wrote %d rows", args.command, out.count())
-    return 0
+    use_utc(spark)
+    return args.run(spark, args)
 
 
 if __name__ == "__main__":

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.operators.normalize import MAPPERS, OUT_COLUMNS, payload_quarantine
+from smogwatch.session import materialize
 from smogwatch.sources.tables import broadcast_if_small
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:
     """Each requested source's newest response (largest fetched_at, then payload_id).
 
-    ``max_by`` aggregates map-side, so the result is one row per source
-    without sorting the payload history.
+    The newest are found without their bodies; one more scan then fetches the
+    bodies of these few rows, which are stored for whatever reads them next.
     """
-    cols = payloads.columns
-    return (payloads.groupBy("requested_source")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "payload_id")).alias("p"))
-            .select("p.*"))
+    last = materialize(payloads.groupBy(F.col("requested_source").alias("_of"))
+                       .agg(F.max(F.struct("fetched_at", "payload_id")).alias("_last")), "newest-ids")
+    same = [payloads["requested_source"].eqNullSafe(last["_of"]),
+            payloads["fetched_at"].eqNullSafe(last["_last"]["fetched_at"]),
+            payloads["payload_id"].eqNullSafe(last["_last"]["payload_id"])]
+    return materialize(payloads.join(last, same, "left_semi").dropDuplicates(["requested_source"]), "newest")
 
 
 def source_audit(payloads: DataFrame, settings: DataFrame) -> DataFrame:

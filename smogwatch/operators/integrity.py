@@ -14,12 +14,16 @@ from smogwatch.schemas import ALERT_COLUMNS, READING_COLUMNS
 def _repeats(rows: DataFrame, content: Sequence[str], first_of: Sequence[str] = ()) -> DataFrame:
     """Rows equal to a smaller-id row in every ``content`` column, with that smallest id.
 
-    Equality treats NULL as equal to NULL and NaN as equal to NaN. The copies
-    are first collapsed by a partial aggregate (smallest id and copy count per
-    content), so even one content repeated across a third of the table
-    shrinks map-side. Only repeated contents are joined back to the rows;
-    a hot content's rows are split by adaptive skew-join handling.
+    Equality treats NULL as equal to NULL and NaN as equal to NaN. Rows are
+    first counted by a 64-bit digest of their content, so that only rows whose
+    digest repeats are compared column by column. Those are collapsed by a
+    partial aggregate (smallest id and copy count per content), so even one
+    content repeated across a third of the table shrinks map-side, and joined
+    back; a hot content's rows are split by adaptive skew-join handling.
     """
+    digests = (rows.groupBy(F.xxhash64(*content).alias("_digest")).agg(F.count(F.lit(1)).alias("_rows"))
+               .filter(F.col("_rows") > 1))
+    rows = rows.join(digests, F.xxhash64(*[rows[c] for c in content]) == digests["_digest"], "left_semi")
     firsts = [F.min_by(c, "id").alias(f"first_{c}") for c in first_of]
     groups = (rows.groupBy(*content)
               .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_copies"), *firsts)

@@ -13,7 +13,7 @@ from smogwatch import schemas
 from smogwatch.plans.jobs import INGEST_COLUMNS
 from smogwatch.session import read_table, run_folder, use_utc
 from smogwatch.sources import topic
-from smogwatch.sources.tables import path_exists, read_rows
+from smogwatch.sources.tables import create_table, path_exists, read_rows
 from smogwatch.streaming import aggregates
 from smogwatch.streaming.alerts import start_alert_stream
 from smogwatch.streaming.ingest import read_payload_stream, start_ingest_stream
@@ -68,29 +68,34 @@ def stream_hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert counts per level, updated from the alert sink as a second stream."""
+    """Alert counts per level, kept current by a second stream while the alert stream drains the topic."""
     use_utc(spark)
     run = run_folder(spark, "levels")
-    q = start_alert_stream(_topic_stream(spark, data_dir), f"{run}/alerts", f"{run}/checkpoint", once=True)
-    q.awaitTermination()
-    if not path_exists(spark, f"{run}/alerts"):
-        return spark.createDataFrame([], "level string, alerts bigint")
+    create_table(spark, f"{run}/alerts", schemas.ALERTS)
     alerts = spark.readStream.schema(schemas.ALERTS).option("recursiveFileLookup", "true").parquet(f"{run}/alerts")
-    q2 = aggregates.start_level_counts(alerts, f"{run}/levels", f"{run}/checkpoint-levels", once=True)
-    q2.awaitTermination()
+    counts = aggregates.start_level_counts(alerts, f"{run}/levels", f"{run}/checkpoint-levels", once=False,
+                                           interval="1 second")
+    try:
+        start_alert_stream(_topic_stream(spark, data_dir), f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+        counts.processAllAvailable()
+    finally:
+        counts.stop()
     if not path_exists(spark, f"{run}/levels"):
         return spark.createDataFrame([], "level string, alerts bigint")
     return spark.read.parquet(f"{run}/levels")
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest landed payloads as a stream into a checkpointed reading sink."""
+    """Ingest landed payloads every second into a checkpointed reading sink until the backlog is done."""
     use_utc(spark)
     run = run_folder(spark, "ingest-stream")
     payloads = read_payload_stream(spark, data_dir, file_name=PAYLOAD_FILE)
     q = start_ingest_stream(payloads, read_table(spark, data_dir, "source_settings"),
-                            f"{run}/readings", f"{run}/checkpoint", once=True)
-    q.awaitTermination()
+                            f"{run}/readings", f"{run}/checkpoint", once=False, interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
     if not path_exists(spark, f"{run}/readings"):
         return spark.createDataFrame([], schemas.PROVIDER_READINGS)
     return read_rows(spark, f"{run}/readings", schemas.PROVIDER_READINGS).select(*INGEST_COLUMNS)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.operators import quality, wire
-from smogwatch.session import read_table, use_utc
+from smogwatch.session import read_table, run_folder, use_utc
+from smogwatch.sources import topic
 from smogwatch.sources.tables import spread_small
 
 
@@ -22,10 +23,12 @@ def bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wire_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible readings encoded as the topic's JSON messages."""
+    """Publish plausible readings as JSON messages to a new topic; return the messages."""
     use_utc(spark)
     kept = quality.plausible_readings(read_table(spark, data_dir, "readings"))
-    return wire.encode_messages(kept).select("id", "message")
+    messages = wire.encode_messages(kept).select("id", "message")
+    topic.publish(messages, f"{run_folder(spark, 'publish')}/topic")
+    return messages
 
 
 def wire_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

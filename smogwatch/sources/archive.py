@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogwatch.operators.archive import select_files
+from smogwatch.operators.archive import path_day, path_location, select_files
 
 PARTITIONS = T.StructType([
     T.StructField("value", T.StringType()),
@@ -40,19 +40,37 @@ def read_archive_dir(spark: SparkSession, root: str, locations: Sequence[str] |
     """Archive files under ``root`` as ``(path, body, landed_at)`` rows.
 
     Unreadable files (a broken gzip stream) are skipped when
-    ``ignore_corrupt`` is set; ``operators.archive.empty_files`` then reports
-    selected files that gave no rows.
+    ``ignore_corrupt`` is set; ``unreadable_files`` names them.
     """
     reader = spark.read.schema(PARTITIONS).option("basePath", root)
     if ignore_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-    files = reader.text(root, wholetext=True)
+    files = _selected(reader.text(root, wholetext=True), locations, start, end)
+    out = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"))
+    return select_files(out, None, start, end)
+
+
+def unreadable_files(spark: SparkSession, root: str, locations: Sequence[str] | None = None,
+                     start: date | None = None, end: date | None = None) -> DataFrame:
+    """The selected files under ``root`` that ``read_archive_dir`` can't read, as ``empty_files`` reports others.
+
+    The files are listed without opening them and compared with those that gave a body.
+    """
+    listed = spark.read.format("binaryFile").option("basePath", root).load(root)
+    listed = _selected(listed, locations, start, end).select(F.col("_metadata.file_path").alias("path"))
+    read = read_archive_dir(spark, root, locations, start, end).filter(F.col("body").isNotNull()).select("path")
+    return (select_files(listed, None, start, end).join(read, "path", "left_anti")
+            .select("path", path_location(F.col("path")).alias("location"), path_day(F.col("path")).alias("day"),
+                    F.lit("unreadable").alias("reason")))
+
+
+def _selected(files: DataFrame, locations: Sequence[str] | None, start: date | None, end: date | None) -> DataFrame:
+    """The files in the partition folders of these locations and months."""
     if locations is not None:
         files = files.filter(F.col("locationid").isin([str(x) for x in locations]))
     if start is not None and end is not None:
         months = _months(start, end)
         files = files.filter(F.struct("year", "month").isin(
             [F.struct(F.lit(y).alias("year"), F.lit(m).alias("month")) for y, m in months]))
-    out = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
-                       F.col("_metadata.file_modification_time").alias("landed_at"))
-    return select_files(out, None, start, end)
+    return files
