@@ -26,7 +26,8 @@ from smogwatch.llm.words import hash_words, list_array, mix, text_bytes
 
 SIMILARITY = (4, 5)
 _CELL_BITS = 22
-_CHUNK = 512  # documents sorted at once
+_CHUNK = 512  # documents read at once
+_LINE_BITS = 20  # up to 2^20 lines are sorted at once, so that a line's number fits above its words' codes
 _LINE = "doc_id long, line int, h1 long, h2 long, n int, bits0 long, bits1 long, prefix array<long>"
 
 
@@ -61,15 +62,24 @@ def _line_starts(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return lines, text, np.arange(len(lines) - 1) - np.searchsorted(lines, starts)[text]
 
 
-def _describe(ids: pa.Array, texts: pa.Array, rarity: np.ndarray) -> pa.RecordBatch:
-    """A row for each line with words: its place, two hashes of its word set, the set's size, bits and prefix.
-
-    A prefix entry is the word's rarity and hash, which also order the words, above its place in the line.
-    """
+def _describe(ids: pa.Array, texts: pa.Array, rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each line with words: its place, two hashes of its word set, the set's size, bits and prefix."""
     raw, starts = text_bytes(texts)
     lines, text, number = _line_starts(raw, starts)
     hashes, firsts = hash_words(raw, lines)
-    line = np.repeat(np.arange(len(lines) - 1, dtype="uint64"), np.diff(firsts))
+    for at in range(0, len(text), 1 << _LINE_BITS):
+        part = slice(at, at + (1 << _LINE_BITS))
+        ends = firsts[at:part.stop + 1]
+        yield _describe_lines(ids, text[part], number[part], hashes[ends[0]:ends[-1]], np.diff(ends), rarity)
+
+
+def _describe_lines(ids: pa.Array, text: np.ndarray, number: np.ndarray, hashes: np.ndarray, n_words: np.ndarray,
+                    rarity: np.ndarray) -> pa.RecordBatch:
+    """The rows of at most 2^20 lines, given each one's text, number in it and count of ``hashes``.
+
+    A prefix entry is the word's rarity and hash, which also order the words, above its place in the line.
+    """
+    line = np.repeat(np.arange(len(n_words), dtype="uint64"), n_words)
     code = rarity[(hashes >> np.uint64(64 - _CELL_BITS)).astype("int64")].astype("uint64") << np.uint64(36)
     order = line << np.uint64(44) | code | hashes >> np.uint64(28)
     order = np.unique(order)
@@ -99,7 +109,7 @@ def _described(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _CHUNK):
                 part = batch.slice(at, _CHUNK)
-                yield _describe(part["doc_id"], part["text"], shared.value)
+                yield from _describe(part["doc_id"], part["text"], shared.value)
 
     return docs.mapInArrow(describe, _LINE)
 
@@ -183,7 +193,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = (docs.select(*columns).join(found, F.col("doc_id") == F.col("_id"), "left")
               .withColumn("n_lines", F.coalesce(F.when(F.col("text").isNotNull(), F.size(parts)), F.lit(0)))
               .withColumn("n_removed", F.coalesce(F.size(F.when(F.col("_lines").isNotNull(), F.col("_lines"))), F.lit(0)))
-              .withColumn("_parts", F.when(F.col("_lines").isNotNull(), parts)).withColumn("_left", left))
-    kept = F.array_join(F.transform("_left", lambda i: F.get(F.col("_parts"), i)), "\n")
+              .withColumn("_left", left))
+    # As a lambda's variable the text is split once, not again for each line.
+    kept = F.get(F.transform(F.array(parts), lambda p: F.array_join(F.transform("_left", lambda i: F.get(p, i)), "\n")), F.lit(0))
     return joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).drop(
-        "_id", "_lines", "_parts", "_left")
+        "_id", "_lines", "_left")

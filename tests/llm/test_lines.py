@@ -42,3 +42,11 @@ def test_rows_without_or_with_repeated_ids(spark):
     rows = sorted((r["doc_id"] or 0, r["text"]) for r in without_repeated_lines(docs).collect())
     assert rows == [(0, "a b"), (1, "a b\nc"), (1, "a b\nc"), (2, "d")]
     assert without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_text_with_more_than_a_million_lines(spark):
+    line, other = "one two three four five", "six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"{line}\n" + "\n" * (1 << 20) + f"{other}\n{line}"), (2, other)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in without_repeated_lines(docs.coalesce(1)).collect()}
+    assert rows[1]["n_removed"] == 1 and rows[1]["text"] == f"{line}\n" + "\n" * (1 << 20) + other
+    assert rows[2]["n_removed"] == 1 and rows[2]["text"] == ""
