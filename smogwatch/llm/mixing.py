@@ -38,6 +38,7 @@ def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", dom
 
     Learned from about ``max_texts`` different texts of each domain.
     A term has to occur in ``min_share`` of a domain's texts, so that the words of a few alike ones don't count.
+    Domains without texts get no share of any document, unless all have none.
     """
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(domain).alias("domain"))
     sample = sample_per_label(rows.where(F.col("domain").isin(domains)), "domain", F.col("text"), max_texts).distinct()
@@ -46,17 +47,20 @@ def fit_domains(labelled: DataFrame, domains: list[str], text: str = "text", dom
     texts = seen.where(F.col("term") == _ALWAYS).select(*counts).first() or [0] * len(domains)
     n, totals = reduce(add, counts), [F.lit(t) for t in texts]
     # How far the term's counts are from those expected if it told nothing (chi-squared).
-    unlike = reduce(add, [F.try_divide((c - n * t / max(sum(texts), 1)) ** 2, n * t / max(sum(texts), 1)) for c, t in zip(counts, totals)])
+    unlike = reduce(add, [F.coalesce(F.try_divide((c - n * t / max(sum(texts), 1)) ** 2, n * t / max(sum(texts), 1)), F.lit(0.0))
+                          for c, t in zip(counts, totals)])
     common = F.greatest(*[F.try_divide(c, t) for c, t in zip(counts, totals)], F.lit(0.0))
     shares = [(c + 0.5) / (t + 1.0) for c, t in zip(counts, totals)]
     found = seen.select("term", unlike.alias("unlike"), common.alias("common"), *[s.alias(f"p{i}") for i, s in enumerate(shares)])
     p = [F.col(f"p{i}") for i in range(len(domains))]
+    known = [q for q, t in zip(p, texts) if t]
     telling = ((F.col("term") != _ALWAYS) & (F.col("unlike") > _TELLING) & (F.col("common") >= min_share)
-               & (F.greatest(*p, F.lit(0.0)) > _RATIO * F.least(*p, F.lit(1.0))))
+               & (F.greatest(*known, F.lit(0.0), F.lit(0.0)) > _RATIO * F.least(*known, F.lit(1.0), F.lit(1.0))))
     top = cut(found.where(telling).orderBy(F.desc("unlike"), "term").limit(max_terms))
     present = top.select("term", *[F.log(q / (1 - q)).alias(f"w{i}") for i, q in enumerate(p)])
+    prior = lambda t: F.log(F.lit(t + 0.5)) if t or not any(texts) else F.lit(float("-inf"))
     # Without any telling term a text has the labelled texts' own shares.
-    absent = top.agg(*[(F.coalesce(F.sum(F.log(1 - q)), F.lit(0.0)) + F.log(F.lit(t + 0.5))).alias(f"w{i}")
+    absent = top.agg(*[(F.coalesce(F.sum(F.log(1 - q)), F.lit(0.0)) + prior(t)).alias(f"w{i}")
                        for i, (q, t) in enumerate(zip(p, texts))])
     return present.unionByName(absent.withColumn("term", F.lit(_ALWAYS)))
 
@@ -73,7 +77,8 @@ def domain_shares(docs: DataFrame, weights: DataFrame, n_domains: int, doc_id: s
                                          *[F.sum(f"w{i}").alias(f"s{i}") for i in range(n_domains)])
     odds = [reduce(add, [F.exp(F.least(F.lit(500.0), F.col(f"s{j}") - F.col(f"s{i}"))) for j in range(n_domains)])
             for i in range(n_domains)]
-    return scores.select("doc_id", "n_tokens", *[(1 / o).alias(f"p{i}") for i, o in enumerate(odds)])
+    return scores.select("doc_id", "n_tokens", *[F.when(F.col(f"s{i}") == float("-inf"), 0.0).otherwise(1 / o).alias(f"p{i}")
+                                                 for i, o in enumerate(odds)])
 
 
 def mixing_rates(shares: DataFrame, targets: list[float], repeat: bool = True, tolerance: float = 1e-4,
@@ -103,6 +108,22 @@ def mixing_rates(shares: DataFrame, targets: list[float], repeat: bool = True, t
     return shares.withColumn("rate", rate)
 
 
+def thinning_rates(shares: DataFrame, targets: list[float], whole: int) -> DataFrame:
+    """``shares`` with ``rate``: 1 for documents of the domain numbered ``whole``, at most 1 for the others.
+
+    A document belongs to its most probable domain, in doubt to ``whole``. The size of the mix follows from that
+    domain alone; the targets of the others are upper bounds, so a domain that has less stays as it is.
+    """
+    shares = cut(shares)
+    p = [F.col(f"p{i}") for i in range(len(targets))]
+    most = F.greatest(*p, F.lit(0.0))
+    domain = F.coalesce(*[F.when(p[i] >= most, i) for i in sorted(range(len(p)), key=lambda i: i != whole)])
+    have = dict(shares.groupBy(domain).agg(F.sum("n_tokens")).collect())
+    size = have.get(whole, 0) / targets[whole]
+    rates = [1.0 if i == whole else min(1.0, t * size / have.get(i, 1)) for i, t in enumerate(targets)]
+    return shares.withColumn("rate", F.get(F.array(*map(F.lit, rates)), domain))
+
+
 def copies(rate: str, doc_id: str) -> Column:
     """How often to take a document: its rate, rounded up or down by a hash of its id so that means hold."""
     chance = F.pmod(F.xxhash64(F.col(doc_id), F.lit("mix")), F.lit(1 << 30)) / F.lit(1 << 30)
@@ -110,14 +131,16 @@ def copies(rate: str, doc_id: str) -> Column:
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], doc_id: str = "doc_id", text: str = "text",
-        repeat: bool = True) -> DataFrame:
+        repeat: bool = True, whole: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, one share for each domain, rate, copies)`` for each document id.
 
     ``labelled`` has ``text`` and ``domain``. Rows that repeat an id count as one document of their
     joint length, as do those without one. NULL and empty texts have one token and even shares.
+    With ``whole``, that domain's documents all stay, once, and the others are thinned to at most their targets.
     """
     domains = list(targets)
     shares = domain_shares(docs, fit_domains(labelled, domains), len(domains), doc_id, text)
-    rates = mixing_rates(shares, list(targets.values()), repeat)
+    rates = (mixing_rates(shares, list(targets.values()), repeat) if whole is None
+             else thinning_rates(shares, list(targets.values()), domains.index(whole)))
     return rates.select(F.col("doc_id").alias(doc_id), "n_tokens", *[F.col(f"p{i}").alias(d) for i, d in enumerate(domains)],
                         "rate", copies("rate", "doc_id").alias("copies"))

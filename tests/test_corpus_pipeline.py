@@ -1,0 +1,17 @@
+import pytest
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.mark.parametrize("n_low, n_toxic, low_left", [(50, 5, (50, 50)), (50, 0, (50, 50)), (400, 0, (60, 120))])
+def test_good_text_stays_however_little_bad_text_there_is(spark, tmp_path, n_low, n_toxic, low_left):
+    """Texts made up for the test: each kind has words of its own."""
+    kinds = ["good"] * 1000 + ["low"] * n_low + ["toxic"] * n_toxic
+    docs = spark.createDataFrame([(i, f"{kind} {kind}{'abcdefg'[i % 7]} filler{i}", "en", "s", 1) for i, kind in enumerate(kinds)], DOCS)
+    labels = [(i, int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    left = [kinds[r["doc_id"]] for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()]
+    assert left.count("good") == 1000 and left.count("toxic") == n_toxic
+    assert low_left[0] <= left.count("low") <= low_left[1]
