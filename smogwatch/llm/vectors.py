@@ -1,31 +1,26 @@
-"""Near-duplicate vectors by NN-descent.
+"""Near-duplicate vectors by comparing all pairs.
 
-Each vector keeps a list of its nearest neighbours so far. Lists start from blocks of vectors that random
-planes put on the same sides, and improve by comparing the neighbours of each vector with one another. An
-audit compares some vectors with all rows and calls for more rounds until enough of their links are found.
-Links join vectors into components. A list that holds only links may have had no room for all, so such
-vectors are searched again with longer lists until that joins no more components.
-
-All links of a vector lie within its component, so they are counted there, exactly: at once where all
-members are so close to their centre that any two must be linked, else block by block.
+Vectors fall into blocks of some thousand. Each block goes to all tasks, which compare it with the rows of
+its own and later blocks, so every pair is compared once and no link is missed. Of the links, tasks return
+only counts and as many as hold the linked vectors together, so n close vectors give about n rows, not n^2.
+The work grows with the square of the number of different vectors, the rows moved do not.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.graph import components
 from smogwatch.llm.storage import cut
 
-_BLOCK = 256
-_PLANES = 20
-_AUDITED = 200
-_PAIR = "a long, b long, cosine double"
+_BLOCK = 8192
+_ROWS = 512  # compared with a block at once
 
 
 def _matrix(packed: pa.Array) -> np.ndarray:
@@ -34,10 +29,6 @@ def _matrix(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(data, "float64").reshape(len(packed), -1)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], ["a", "b", "cosine"])
-
-
 def _unit_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> tuple[DataFrame, DataFrame]:
     """Each row's id and class (NULL if it has no direction), and each class's unit vector and row count."""
     values = F.col(embedding).cast("array<double>")
@@ -62,165 +53,74 @@ def _unit_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> tuple[Data
     return cut(rows.join(same, "values", "left").select("id", "class")), cut(same.mapInArrow(scale, "id long, n long, unit binary"))
 
 
-def _nearest(pairs: DataFrame, size: int) -> DataFrame:
-    best = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return pairs.dropDuplicates(["a", "b"]).withColumn("place", F.row_number().over(best)).where(F.col("place") <= size)
+def _reached(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows among the links ``(i, j)``, sorted by row, and the first column that each row and column reaches."""
+    rows, begins, at = np.unique(i, return_index=True, return_inverse=True)
+    first = np.arange(n)
+    while True:
+        row = np.minimum.reduceat(first[j], begins)
+        nearer = first.copy()
+        np.minimum.at(nearer, j, row[at])
+        if np.array_equal(nearer, first):
+            return rows, row, first
+        first = nearer
 
 
-def _first_lists(units: DataFrame, size: int, tables: int) -> DataFrame:
-    """Neighbours within blocks of vectors in the order of their sides of random planes, for several sets of planes."""
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _matrix(batch["unit"])
-            planes = np.random.default_rng(11).standard_normal((tables, x.shape[1], _PLANES))
-            for table in range(tables):
-                side = (x @ planes[table] > 0) @ (1 << np.arange(_PLANES))
-                yield pa.RecordBatch.from_arrays([pa.array(side + (table << _PLANES)), batch["id"], batch["unit"]],
-                                                 ["side", "id", "unit"])
+def _links(units: DataFrame, block: int, min_cosine: float) -> DataFrame:
+    """``(a, b, n)`` from comparing a block with itself and later ones.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _BLOCK):
-                part = batch.slice(at, _BLOCK)
-                x, ids = _matrix(part["unit"]), part["id"].to_numpy()
-                cosine = x @ x.T
-                cosine[ids[:, None] == ids] = -2
-                k = min(size, len(ids) - 1)
-                near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), int)
-                yield _pairs(np.repeat(ids, max(k, 0)), ids[near].ravel(), np.take_along_axis(cosine, near, 1).ravel())
-
-    return (units.mapInArrow(sides, "side long, id long, unit binary").repartitionByRange("side", "id")
-            .sortWithinPartitions("side", "id").mapInArrow(compare, _PAIR).where("cosine > -2"))
-
-
-def _improved(lists: DataFrame, units: DataFrame, size: int) -> DataFrame:
-    """The lists after comparing each vector's neighbours, and those that have it in their lists, with one another."""
-    def compare(group: pa.Table) -> pa.Table:
-        ids, x, worst = group["id"].to_numpy(), _matrix(group["unit"].combine_chunks()), group["worst"].to_numpy()
-        cosine = x @ x.T
-        a, b = np.nonzero((cosine > worst[:, None]) & (ids[:, None] != ids))
-        return pa.Table.from_batches([_pairs(ids[a], ids[b], cosine[a, b])])
-
-    back = Window.partitionBy("b").orderBy(F.desc("cosine"), "a")
-    listed = lists.withColumn("back", F.row_number().over(back)).where(F.col("back") <= size)
-    around = (lists.select(F.col("a").alias("centre"), F.col("b").alias("id"))
-              .unionByName(listed.select(F.col("b").alias("centre"), F.col("a").alias("id"))).distinct())
-    worst = lists.groupBy(F.col("a").alias("id")).agg(
-        F.when(F.count(F.lit(1)) >= size, F.min("cosine")).otherwise(-1.0).alias("worst"))
-    found = (around.join(units.join(worst, "id").select("id", "unit", "worst"), "id").groupBy("centre")
-             .applyInArrow(compare, _PAIR))
-    return _nearest(lists.select("a", "b", "cosine").unionByName(found), size)
-
-
-def true_links(units: DataFrame, min_cosine: float, queries: int = _AUDITED) -> DataFrame:
-    """All links of about ``queries`` vectors, chosen by a hash of their ids, by comparing them with every row."""
-    chosen = units.orderBy(F.xxhash64("id")).limit(queries).select("id", "unit").toArrow()
-    ids, x = chosen["id"].to_numpy(), chosen["unit"].to_pylist()
+    ``a`` and ``b`` are joined by links, and the sum of ``n`` over a vector's rows counts those that it links with.
+    """
+    mine = units.where(F.col("block") == block).select("id", "n", "unit").toArrow()
+    shared = units.sparkSession.sparkContext.broadcast(
+        (mine["id"].to_numpy(), mine["n"].to_numpy(), _matrix(mine["unit"])))
+
+    def rows(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n.astype("int64"))], ["a", "b", "n"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, weight, y = shared.value
+        every = np.arange(len(ids))
+        counts, told = np.zeros(len(ids)), every
         for batch in batches:
-            if batch.num_rows:
-                cosine = np.frombuffer(b"".join(x), "float64").reshape(len(x), -1) @ _matrix(batch["unit"]).T
-                others = batch["id"].to_numpy()
-                a, b = np.nonzero((cosine >= min_cosine) & (ids[:, None] != others))
-                yield _pairs(ids[a], others[b], cosine[a, b])
-
-    return units.mapInArrow(compare, _PAIR)
-
-
-def _joined(links: DataFrame, found: DataFrame) -> tuple[int, int]:
-    """How many of the links lie within one component, and how many there are."""
-    part = lambda column: found.select(F.col("id").alias(column), F.col("component").alias(f"{column}_part"))
-    within = F.count_if(F.col("a_part") == F.col("b_part"))
-    return tuple(links.join(part("a"), "a", "left").join(part("b"), "b", "left").agg(within, F.count(F.lit(1))).first())
-
-
-def _search(units: DataFrame, min_cosine: float, size: int, tables: int, recall: float, max_rounds: int) -> DataFrame:
-    lists = cut(_nearest(_first_lists(units, size, tables), size))
-    audit = cut(true_links(units, min_cosine))
-    for _ in range(max_rounds):
-        lists = cut(_improved(lists, units, size))
-        joined, links = _joined(audit, components(lists.where(F.col("cosine") >= min_cosine)))
-        if joined >= recall * links:
-            break
-    return lists
-
-
-def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", min_cosine: float = 0.9,
-                 neighbours: int = 10, tables: int = 12, recall: float = 0.99, max_rounds: int = 4) -> DataFrame:
+            for at in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(at, _ROWS)
+                others, n = part["id"].to_numpy(), part["n"].to_numpy()
+                i, j = np.nonzero(_matrix(part["unit"]) @ y.T >= min_cosine)
+                apart = others[i] != ids[j]
+                i, j = i[apart], j[apart]
+                if not len(i):
+                    continue
+                linked, row, column = _reached(i, j, len(ids))
+                yield rows(others[linked], ids[row], np.bincount(i, weight[j])[linked])
+                new = np.flatnonzero((column != every) & (column != told))
+                yield rows(ids[new], ids[column[new]], np.zeros(len(new)))
+                told = np.where(column != every, column, told)
+                later = (part["block"].to_numpy() > block)[i]  # within the block each pair is met from both sides
+                counts += np.bincount(j[later], n[i[later]], len(ids))
+        found = np.flatnonzero(counts)
+        yield rows(ids[found], ids[found], counts[found])
+
+    return units.where(F.col("block") >= block).mapInArrow(compare, "a long, b long, n long")
+
+
+def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
+                 min_cosine: float = 0.9) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors``.
 
     Links join vectors with a cosine of at least ``min_cosine``. Vectors that are NULL, empty or zero, hold NULL or
     non-finite values, or differ in length from most, link with nothing. Rows without an id do neither and are kept.
     """
     rows, units = _unit_vectors(vectors, vec_id, embedding)
-    search, size, parts = units, neighbours, None
-    links = None
-    while True:
-        lists = _search(search, min_cosine, size, tables, recall, max_rounds).where(F.col("cosine") >= min_cosine)
-        links = lists.select("a", "b") if links is None else links.unionByName(lists.select("a", "b"))
-        found = cut(components(links))
-        full = lists.groupBy(F.col("a").alias("id")).count().where(F.col("count") >= size).select("id")
-        search, before, parts = cut(search.join(full, "id", "left_semi")), parts, found.select("component").distinct().count()
-        if search.isEmpty() or parts == before:
-            break
-        size *= 2
-    counted = _links_within(units.join(found, "id"), min_cosine)
-    classes = units.select(F.col("id").alias("class"), "n").join(counted.withColumnRenamed("id", "class"), "class", "left")
+    blocks = -(-units.count() // _BLOCK)
+    tasks = max(4 * vectors.sparkSession.sparkContext.defaultParallelism, blocks)
+    units = cut(units.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(blocks, 1)))).repartition(tasks))
+    none = units.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).cast("long").alias("n")).limit(0)
+    links = reduce(DataFrame.unionByName, [cut(_links(units, block, min_cosine)) for block in range(blocks)], none)
+    counted = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("others"))
+    classes = (units.select(F.col("id").alias("class"), "n").join(counted, "class", "left")
+               .join(components(links).withColumnRenamed("id", "class"), "class", "left"))
     return (rows.join(classes, "class", "left")
-            .select(F.col("id").alias(vec_id), F.coalesce("n_links", F.col("n") - 1, F.lit(0)).alias("n_links"),
+            .select(F.col("id").alias(vec_id), F.coalesce(F.coalesce("others", F.lit(0)) + F.col("n") - 1, F.lit(0)).alias("n_links"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "class", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(vec_id) == F.col("component_id"), F.lit(True))))
-
-
-def _links_within(members: DataFrame, min_cosine: float) -> DataFrame:
-    """``(id, component, n_links)``: the rows that each class's rows link with, of all in its component."""
-    half = float(np.cos(np.arccos(min_cosine) / 2)) + 1e-9
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, (names, at) = _matrix(batch["unit"]), np.unique(batch["component"].to_numpy(), return_inverse=True)
-                sums = np.zeros((len(names), x.shape[1]))
-                np.add.at(sums, at, x)
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(list(sums), pa.list_(pa.float64()))], ["component", "sums"])
-
-    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                centre = np.stack(batch["centre"].to_numpy(zero_copy_only=False))
-                x = _matrix(batch["unit"])
-                near = (x * centre).sum(1) >= half * np.sqrt((centre * centre).sum(1))
-                yield pa.RecordBatch.from_arrays([batch["component"], batch["n"], pa.array(near)], ["component", "n", "near"])
-
-    members = cut(members)
-    sums = members.select("component", "unit").mapInArrow(total, "component long, sums array<double>")
-    centres = (sums.select("component", F.posexplode("sums").alias("i", "x")).groupBy("component", "i").agg(F.sum("x").alias("x"))
-               .groupBy("component").agg(F.array_sort(F.collect_list(F.struct("i", "x"))).alias("at"))  # one entry for each dimension
-               .select("component", F.transform("at", lambda p: p["x"]).alias("centre")))
-    tight = cut(members.join(centres, "component").select("component", "n", "unit", "centre")
-                .mapInArrow(near_centre, "component long, n long, near boolean")
-                .groupBy("component").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("classes"), F.every("near").alias("tight")))
-    placed = members.join(tight, "component")
-    whole = placed.where("tight").select("id", "component", (F.col("rows") - 1).alias("n_links"))
-
-    def count(group: pa.Table) -> pa.Table:
-        mine = group.filter(group["own"])
-        x, y = _matrix(mine["unit"].combine_chunks()), _matrix(group.filter(group["other"])["unit"].combine_chunks())
-        weight = group.filter(group["other"])["n"].to_numpy()
-        return pa.table({"id": mine["id"], "component": mine["component"], "n_links": (x @ y.T >= min_cosine) @ weight})
-
-    # Every pair of blocks is one group of bounded size.
-    blocks = F.ceil(F.col("classes") / 1024).cast("int")
-    own = placed.where("NOT tight").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    each = F.explode(F.sequence(F.lit(0), blocks - 1))
-    sides = (own.withColumn("x", F.col("block")).withColumn("y", each).withColumn("own", F.lit(True))
-             .withColumn("other", F.col("x") == F.col("y"))
-             .unionByName(own.withColumn("y", F.col("block")).withColumn("x", each).withColumn("own", F.lit(False))
-                          .withColumn("other", F.lit(True)).where("x <> y")))
-    loose = (sides.select("component", "x", "y", "id", "n", "unit", "own", "other").groupBy("component", "x", "y")
-             .applyInArrow(lambda group: count(group), "id long, component long, n_links long")
-             .groupBy("id", "component").agg((F.sum("n_links") - 1).alias("n_links")))
-    return whole.unionByName(loose)

@@ -39,3 +39,18 @@ def test_links_and_components_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_close_groups_that_only_distant_members_link(spark):
+    """Each vector's nearest 299 are in its own group, but some pairs across the two groups link as well."""
+    rng = np.random.default_rng(5)
+    first = np.eye(64)[0]
+    second = np.cos(0.5) * first + np.sin(0.5) * np.eye(64)[1]
+    vectors = {i: (first, second)[i % 2] + 0.025 * rng.standard_normal(64) for i in range(600)}
+    expected = brute_force(vectors)
+    unit = np.array([v / np.linalg.norm(v) for v in vectors.values()])
+    across = (unit[::2] @ unit[1::2].T >= 0.9).sum()
+    assert 0 < across < 2_000 and {component for _, component in expected.values()} == {0}
+    rows = [(i, [float(x) for x in v], None) for i, v in vectors.items()]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected
