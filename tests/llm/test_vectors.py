@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from smogwatch.llm.vectors import near_vectors
 
@@ -54,3 +55,14 @@ def test_close_groups_that_only_distant_members_link(spark):
     rows = [(i, [float(x) for x in v], None) for i, v in vectors.items()]
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == expected
+
+
+def test_finds_every_pair_among_many_vectors(spark):
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((5_000, 64))
+    y = rng.standard_normal((5_000, 64))
+    x, y = (v / np.linalg.norm(v, axis=1)[:, None] for v in (x, y - (x * y).sum(1)[:, None] * x / (x * x).sum(1)[:, None]))
+    both = np.concatenate([x, 0.905 * x + np.sqrt(1 - 0.905 ** 2) * y]).astype("float32")
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(10_000), "embedding": list(both)}))
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(vectors).collect()}
+    assert got == {i: (1, i % 5_000) for i in range(10_000)}
