@@ -15,3 +15,14 @@ def test_good_text_stays_however_little_bad_text_there_is(spark, tmp_path, n_low
     left = [kinds[r["doc_id"]] for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()]
     assert left.count("good") == 1000 and left.count("toxic") == n_toxic
     assert low_left[0] <= left.count("low") <= low_left[1]
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_stay_once(spark, tmp_path):
+    text = lambda i: " ".join(f"{word}{i}" for word in ("one", "two", "three", "four", "five", "six"))
+    ids = [None, *range(1, 20), 7, 7]
+    docs = spark.createDataFrame([(i, text(i), "en", "s", 1) for i in ids], DOCS)
+    spark.createDataFrame([(i, 1, 0) for i in range(1, 20)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix_domains):
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] or 0 for r in docs.collect()) == list(range(20))
