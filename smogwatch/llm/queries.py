@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogwatch.llm import bpe, language, lines, mixing, near_duplicates, rules, scoring, token_files, toxicity, vectors
+from smogwatch.llm import (boosting, bpe, clustering, language, lines, mixing, near_duplicates, rules, scoring, search,
+                           token_files, toxicity, vectors)
 from smogwatch.session import run_folder, table_path
 
 
@@ -108,3 +109,23 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings that links of cosine 0.9 or more join, and the links of each."""
     return vectors.near_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding and how close it lies to the cluster's centroid."""
+    return clustering.cluster_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = boosting.sample_labels(_read(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2))
+    model = boosting.fit_trees(docs.join(F.broadcast(labels), "doc_id"))  # at most some 20,000 ids
+    score = F.col("score")
+    return (boosting.with_quality(docs, model, score="score")
+            .select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), score, (score >= 0.7).cast("int").alias("predicted")))
