@@ -115,18 +115,19 @@ def _turn(vectors: DataFrame, state: DataFrame, cells: Cells, centroids: np.ndar
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["cells"], pa.array(cluster, pa.int32()), pa.nulls(len(x), pa.list_(pa.int64()))],
                 ["row", "cells", "cluster", "change"])
+        moved = np.flatnonzero(change.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(k, pa.int64()), pa.nulls(k, pa.binary()), pa.array(range(k), pa.int32()), pa.array(list(change))],
-            ["row", "cells", "cluster", "change"])
+            [pa.nulls(len(moved), pa.int64()), pa.nulls(len(moved), pa.binary()), pa.array(moved, pa.int32()),
+             pa.array(list(change[moved]), pa.list_(pa.int64()))], ["row", "cells", "cluster", "change"])
 
     looked_up = cut(state.mapInArrow(look_up, f"{_STATE}, before int"))
     settled = (F.col("cluster") >= 0) & (F.col("cluster") == F.col("before"))
     fetched = cut(looked_up.where(~settled).join(vectors, "row").select("row", "cells", "before", "vector")
                   .mapInArrow(fetch, f"{_STATE}, change array<long>"))
     change = np.zeros((k, width + 1), "int64")
-    for row in (fetched.where("change IS NOT NULL").select("cluster", F.posexplode("change")).groupBy("cluster", "pos")
-                .agg(F.sum("col").alias("n")).collect()):  # one row for each cluster and dimension
-        change[row["cluster"], row["pos"]] = row["n"]
+    sums = [F.sum(F.get("change", F.lit(i))) for i in range(width + 1)]
+    for cluster, *summed in fetched.where("change IS NOT NULL").groupBy("cluster").agg(*sums).collect():
+        change[cluster] = summed
     columns = ["row", "cells", "cluster"]
     return looked_up.where(settled).select(columns).unionByName(fetched.where("change IS NULL").select(columns)), change
 
