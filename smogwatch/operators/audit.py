@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.operators.normalize import MAPPERS, OUT_COLUMNS, payload_quarantine
+from smogwatch.operators.normalize import MAPPERS, normalize, payload_quarantine
 from smogwatch.session import materialize
 from smogwatch.sources.tables import broadcast_if_small
 
@@ -34,11 +34,7 @@ def source_audit(payloads: DataFrame, settings: DataFrame) -> DataFrame:
     newest = newest_payloads(payloads)
     limits = settings.select(F.col("source").alias("_src"), "poll_limit")
     capped = newest.join(broadcast_if_small(limits), newest["requested_source"] == limits["_src"], "left")
-    limit = F.col("poll_limit")
-    rows = None
-    for mapper in MAPPERS.values():
-        part = mapper(capped, limit).select(*OUT_COLUMNS)
-        rows = part if rows is None else rows.unionByName(part)
+    rows = normalize(capped, limit=F.col("poll_limit"))
     counts = (rows.groupBy(F.col("source").alias("_csrc"))
               .agg(F.count(F.lit(1)).alias("live_rows"),
                    F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("missing_coords"),

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from smogwatch.operators import archive, normalize
+from smogwatch.operators import archive, audit, normalize
+from smogwatch.operators.freshness import fresh_readings
 from smogwatch.plans import jobs, providers, topic
 from smogwatch.schemas import PAYLOADS, SOURCE_SETTINGS
 from tests import brute
@@ -69,6 +70,37 @@ def test_small_provider_cases(spark):
     assert q == {3: "wrong_shape"}
 
 
+@pytest.mark.parametrize("source,body", [
+    ("openaq", '{"results": [{"value": 5}]}'), ("airnow", '[{"Value": 5}]'),
+    ("purpleair", '{"fields": ["pm2.5"], "data": [[5]]}')])
+def test_text_after_the_body_makes_it_no_json(spark, source, body):
+    # Provider responses made up for the test.
+    df = _payloads(spark, [(source, text) for text in (f" {body}\n", f"{body}<html>", f"{body},", f"{body} {body}", body[:-1], " ")])
+    assert [(r.payload_id, r.value) for r in normalize.normalize(df).collect()] == [(0, 5.0)]
+    assert {r.payload_id: r.reason for r in normalize.payload_quarantine(df).collect()} == {i: "not_json" for i in range(1, 6)}
+    settings = spark.createDataFrame([(source, True, 9, 1, "KEY")], SOURCE_SETTINGS)
+    assert audit.source_audit(df.where("payload_id <= 1"), settings).first()["status"] == "FAIL"
+
+
+def test_odd_items_leave_their_neighbours(spark):
+    # Provider responses made up for the test.
+    df = _payloads(spark, [("openaq", '{"results": [{"value": 5, "sensorsId": 1}, null, 5, {"value": {"a": 1}}]}'),
+                           ("airnow", '[{"Value": 5, "SiteName": "1"}, null, 5, {"Value": [1]}]'),
+                           ("purpleair", '{"fields": ["pm2.5", "sensor_index"], "data": [[5, 1], null, 5, [{"a": 1}]]}')])
+    for i in range(3):
+        rows = normalize.normalize(df.where(f"payload_id = {i}")).orderBy("position").collect()
+        assert [(r.sensor_id, r.value) for r in rows] == [("1", 5.0), ("unknown", 0.0), ("unknown", 0.0), ("unknown", None)]
+
+
+def test_any_number_may_stand_for_last_seen(spark):
+    # Provider response made up for the test; the payload is fetched at 2025-12-01 12:30.
+    seen = ["1764592200", "1764588599", "1764592200000000", "1e300", '"soon"', "null"]
+    data = ", ".join(f"[{i}, {value}]" for i, value in enumerate(seen))
+    df = _payloads(spark, [("purpleair", f'{{"fields": ["sensor_index", "last_seen"], "data": [{data}]}}')])
+    got = {r.sensor_id: r.observed_at is not None for r in fresh_readings(df).collect()}
+    assert got == {"0": True, "2": False, "3": False, "4": False, "5": False}
+
+
 def test_union_caps_and_skips(spark):
     # Provider responses and settings made up for the test.
     df = _payloads(spark, [
