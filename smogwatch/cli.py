@@ -6,8 +6,11 @@
     python -m smogwatch.cli backfill /data/archive /data/tables --locations 7 9 --start 2025-01-01
     python -m smogwatch.cli drain /data/tables               # drain the topic once into alerts
     python -m smogwatch.cli refresh-trends /data/tables
+    python -m smogwatch.cli refresh-region /data/air /data/tables --box -125 24 -66 50
+    python -m smogwatch.cli export alert_geojson /data/air /data/out/alerts.geojson
 
-The last four add to the tables ``readings``, ``topic``, ``alerts`` and ``trends`` of the folder that they name.
+``ingest`` to ``refresh-region`` keep the tables ``readings``, ``topic``, ``alerts`` and ``trends`` of the folder that
+they name. ``ingest`` and ``drain`` remember what they have read, so they can be run again at any time or kept running.
 On a cluster, zip the package and run ``spark-submit --py-files smogwatch.zip smogwatch/cli.py`` with the same
 arguments.
 """
@@ -24,11 +27,14 @@ from pyspark.sql import SparkSession
 
 from smogwatch import schemas
 from smogwatch.functions.aqi import ALERT_AQI
+from smogwatch.operators.quality import DEFAULT_BOX
 from smogwatch.plans import alerts, jobs, providers, readings, topic
+from smogwatch.plans.streams import PAYLOAD_FILE
 from smogwatch.session import read_table, use_utc
 from smogwatch.sources import archive, tables
 from smogwatch.sources.topic import TOPIC, read_topic_stream
 from smogwatch.streaming.alerts import DEDUP_WINDOW, start_alert_stream
+from smogwatch.streaming.ingest import read_payload_stream, start_ingest_stream
 
 log = logging.getLogger("smogwatch")
 
@@ -45,6 +51,9 @@ def _queries(module) -> dict:
     return out
 
 
+# Queries that give one document, as text in one row.
+DOCUMENTS = {"alert_geojson": alerts.alert_geojson, "alert_geojson_compact": alerts.alert_geojson_compact,
+             "station_geojson": readings.station_geojson, "summary_document": alerts.summary_document}
 REPORTS = {k: v for m in (readings, alerts, providers, topic) for k, v in _queries(m).items()}
 
 
@@ -61,12 +70,26 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return providers.audit_exit_code(providers.source_audit(spark, args.data_dir))
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> int:
+    row = DOCUMENTS[args.name](spark, args.data_dir).first()
+    tables.write_text(spark, args.file, row[0])
+    return 0
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     cat = jobs.Catalog(args.tables)
+    follow = args.follow is not None
+    start_ingest_stream(read_payload_stream(spark, args.data_dir, file_name=PAYLOAD_FILE),
+                        read_table(spark, args.data_dir, "source_settings"), cat.readings, f"{cat.checkpoints}/ingest",
+                        once=not follow, interval=f"{args.follow} seconds" if follow else None, box=args.box,
+                        sources=args.sources, topic_path=cat.topic).awaitTermination()
+    return 0
+
+
+def refresh_region(spark: SparkSession, args: argparse.Namespace) -> int:
     payloads = tables.spread_small(read_table(spark, args.data_dir, "provider_payloads"))
-    rows = jobs.ingest(spark, payloads, read_table(spark, args.data_dir, "source_settings"), cat.readings, cat.topic,
-                       args.box, args.sources)
-    log.info("ingested %d readings", rows.count())
+    jobs.regional_refresh_job(spark, payloads, read_table(spark, args.data_dir, "source_settings"),
+                              jobs.Catalog(args.tables), args.sources, args.box)
     return 0
 
 
@@ -112,9 +135,18 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("data_dir")
     p.add_argument("--out", help="parquet folder to write; shows 20 rows when omitted")
     command(audit, "judge each provider by its newest response", "data_dir")
-    p = command(ingest, "add landed provider responses to the history and the topic", "data_dir", "tables")
+    p = command(export, "write a map's or the dashboard's document as one file")
+    p.add_argument("name", choices=sorted(DOCUMENTS))
+    p.add_argument("data_dir")
+    p.add_argument("file")
+    corners = ("MIN_LON", "MIN_LAT", "MAX_LON", "MAX_LAT")
+    p = command(ingest, "add newly landed provider responses to the history and the topic", "data_dir", "tables")
     p.add_argument("--sources", nargs="+", help="providers to take; all configured ones when omitted")
-    p.add_argument("--box", nargs=4, type=float, metavar=("MIN_LON", "MIN_LAT", "MAX_LON", "MAX_LAT"))
+    p.add_argument("--box", nargs=4, type=float, metavar=corners)
+    p.add_argument("--follow", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
+    p = command(refresh_region, "replace history and alerts with a region's landed readings", "data_dir", "tables")
+    p.add_argument("--sources", nargs="+", default=["openaq", "airnow"])
+    p.add_argument("--box", nargs=4, type=float, metavar=corners, default=DEFAULT_BOX)
     p = command(backfill, "add archive day files to the history", "archive", "tables")
     p.add_argument("--locations", nargs="+")
     p.add_argument("--start", type=date.fromisoformat, help="first day")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,11 +12,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def file_system(spark: SparkSession, path: str):
+    """The storage that ``path`` lies in, as Spark reaches it, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, place = file_system(spark, path)
+    return fs.exists(place)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text, such as a map's document, as one file; an existing file is replaced."""
+    fs, place = file_system(spark, path)
+    out = fs.create(place, True)
+    out.write(bytearray(text.encode()))
+    out.close()
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -38,31 +48,9 @@ def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def batch_appender(path: str, checkpoint: str):
-    """A ``foreachBatch`` function that adds micro-batches to the table at ``path``.
-
-    The folder's name comes from the stream's checkpoint and the batch number,
-    so a replayed batch replaces its own rows and no others. Spark's own file
-    sink would hide all files that it did not write itself.
-    """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/stream-{stream}-{batch_id}")
-
-    return write
-
-
-def append(df: DataFrame, path: str, schema: T.StructType | None = None,
-           skip_empty: bool = False) -> int | None:
-    """Append rows; returns the number written (counted during the write)."""
-    out = conform(df, schema) if schema is not None else df
-    obs = Observation("appended")
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if skip_empty and df.isEmpty():
-        return 0
-    out.write.mode("append").parquet(path)
-    return obs.get["rows"]
+def append(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
+    """Add rows to the table at ``path``."""
+    (conform(df, schema) if schema is not None else df).write.mode("append").parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, schema: T.StructType | None = None,
@@ -81,26 +69,6 @@ def overwrite(df: DataFrame, path: str, schema: T.StructType | None = None,
     return obs.get["rows"]
 
 
-def next_ids(df: DataFrame, base: int, name: str = "id") -> DataFrame:
-    """Stamp unique, insertion-increasing ids above ``base`` without a shuffle.
-
-    ``monotonically_increasing_id`` is unique across partitions and
-    deterministic for a deterministic input, so a recomputed task gives the
-    same ids.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id() + F.lit(int(base) + 1))
-
-
-def max_id(spark: SparkSession, paths: list[str], name: str = "id") -> int:
-    """Largest id in the given tables (0 if none)."""
-    existing = [p for p in paths if path_exists(spark, p)]
-    if not existing:
-        return 0
-    ids = T.StructType([T.StructField(name, T.LongType())])
-    row = spark.read.schema(ids).option("recursiveFileLookup", "true").parquet(*existing).agg(F.max(name)).first()
-    return int(row[0]) if row and row[0] is not None else 0
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: str = "id",
               num_partitions: int = 64, properties: dict | None = None) -> DataFrame:
     """Read a table over JDBC split into ``num_partitions`` id ranges.

@@ -2,8 +2,8 @@
 
 The payload folder is read as a file stream with the declared schema; each
 micro-batch is normalised against the (small, static) source settings and
-appended to a checkpointed parquet sink, so a stop and restart neither loses
-nor repeats rows.
+added to the reading history, so a stop and restart neither loses nor repeats
+rows. The history may be one that batch loads add to as well.
 """
 
 from __future__ import annotations
@@ -11,18 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smogwatch.operators.normalize import provider_union
 from smogwatch.operators.quality import Box, quality_filter
+from smogwatch.operators.wire import encode_messages
 from smogwatch.schemas import PAYLOADS
-from smogwatch.sources.tables import batch_appender
-from smogwatch.sources.topic import table_pattern
-
-# Stored ids of streamed readings pack their provenance: payload id in the
-# high bits, item position in the low 20 (poll pages hold at most 1,000 items).
-POSITION_BITS = 20
+from smogwatch.sources.topic import publish, table_pattern
+from smogwatch.streaming.sinks import batch_appender
 
 
 def read_payload_stream(spark: SparkSession, folder: str, *, file_name: str | None = None,
@@ -40,12 +36,15 @@ def ingest_rows(payloads: DataFrame, settings: DataFrame, box: Box | None = None
 
 
 def start_ingest_stream(payloads: DataFrame, settings: DataFrame, sink: str, checkpoint: str, *,
-                        once: bool = True, interval: str | None = "1 minute",
-                        box: Box | None = None) -> StreamingQuery:
-    rows = ingest_rows(payloads, settings, box)
-    stamped = rows.withColumn(
-        "id", F.shiftleft(F.col("payload_id"), POSITION_BITS) + F.col("position"))
-    writer = (stamped.writeStream.outputMode("append").foreachBatch(batch_appender(sink, checkpoint))
+                        once: bool = True, interval: str | None = "1 minute", box: Box | None = None,
+                        sources: Sequence[str] | None = None, topic_path: str | None = None) -> StreamingQuery:
+    """Start adding the readings of landed payloads to the table ``sink``, and to a topic if one is given.
+
+    Each reading is stored once. Messages may be sent again if a run stops between sending and storing them.
+    """
+    rows = ingest_rows(payloads, settings, box, sources)
+    send = None if topic_path is None else lambda batch: publish(encode_messages(batch, keep=()), topic_path)
+    writer = (rows.writeStream.outputMode("append").foreachBatch(batch_appender(sink, checkpoint, before=send))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()

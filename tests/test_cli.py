@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import json
 
 from smogwatch import cli, schemas
 from smogwatch.session import run_folder
@@ -33,13 +34,27 @@ def test_audit_status(spark):
     assert cli.main(["audit", _landed(spark, '{"results": []}')]) == 1
 
 
-def test_jobs_add_to_lasting_tables(spark, tmp_path):
+def test_document_as_a_file(spark, tmp_path):
+    file = tmp_path / "alerts.geojson"
+    assert cli.main(["export", "alert_geojson", data_dir("sf0.001"), str(file)]) == 0
+    assert json.loads(file.read_text())["type"] == "FeatureCollection"
+
+
+def test_regional_refresh_replaces_tables(spark):
     landed, root = _landed(spark, GOOD), run_folder(spark, "tables")
     for _ in range(2):
+        assert cli.main(["refresh-region", landed, root]) == 0
+        assert tables.read_rows(spark, f"{root}/readings", schemas.READINGS).count() == 1
+        assert tables.read_rows(spark, f"{root}/alerts", schemas.ALERTS).count() == 1
+
+
+def test_jobs_add_to_lasting_tables(spark, tmp_path):
+    landed, root = _landed(spark, GOOD), run_folder(spark, "tables")
+    for _ in range(2):  # the second run finds nothing new
         assert cli.main(["ingest", landed, root]) == 0
     for _ in range(2):  # the second run finds nothing new
         assert cli.main(["drain", root]) == 0
-    assert tables.read_rows(spark, f"{root}/alerts", schemas.ALERTS).count() == 1  # a repeat within the hour
+    assert tables.read_rows(spark, f"{root}/alerts", schemas.ALERTS).count() == 1
 
     folder = tmp_path / "locationid=7" / "year=2024" / "month=02"
     folder.mkdir(parents=True)
@@ -53,6 +68,6 @@ def test_jobs_add_to_lasting_tables(spark, tmp_path):
     assert {(r.day.day, r.reason) for r in empty} == {(2, "unreadable"), (3, "not_csv")}
 
     history = tables.read_rows(spark, f"{root}/readings", schemas.READINGS)
-    assert history.count() == history.select("id").distinct().count() == 202
+    assert history.count() == history.select("id").distinct().count() == 201
     assert cli.main(["refresh-trends", root]) == 0
     assert spark.read.parquet(f"{root}/trends").count() == 2
