@@ -28,7 +28,7 @@ from pyspark.sql import SparkSession
 from smogwatch import schemas
 from smogwatch.functions.aqi import ALERT_AQI
 from smogwatch.operators.quality import DEFAULT_BOX
-from smogwatch.plans import alerts, jobs, providers, readings, topic
+from smogwatch.plans import alerts, analysis, jobs, providers, readings, topic
 from smogwatch.plans.streams import PAYLOAD_FILE
 from smogwatch.session import read_table, use_utc
 from smogwatch.sources import archive, tables
@@ -54,7 +54,7 @@ def _queries(module) -> dict:
 # Queries that give one document, as text in one row.
 DOCUMENTS = {"alert_geojson": alerts.alert_geojson, "alert_geojson_compact": alerts.alert_geojson_compact,
              "station_geojson": readings.station_geojson, "summary_document": alerts.summary_document}
-REPORTS = {k: v for m in (readings, alerts, providers, topic) for k, v in _queries(m).items()}
+REPORTS = {k: v for m in (readings, alerts, analysis, providers, topic) for k, v in _queries(m).items()}
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smogwatch.functions.aqi import ALERT_AQI, PM25_BANDS, Band, aqi_category, aqi_index
 from smogwatch.functions.numbers import round_half_up, seconds_between
 from smogwatch.operators.quality import is_pm25, plausible_value
+from smogwatch.schemas import ALERT_COLUMNS
 
 
 def latency_seconds() -> Column:
@@ -44,6 +45,22 @@ def latency_by_source(alerts: DataFrame) -> DataFrame:
         F.max(lat).alias("max_seconds"))
 
 
+def detection_lanes(alerts: DataFrame, batch_seconds: int = 3600) -> DataFrame:
+    """Detection delay of the alert stream by level, beside that of a batch run at every full hour.
+
+    An alert that a repeated drain wrote again counts once, from its first write. Alerts without a time are left out.
+    """
+    once = (alerts.filter(F.col("ts").isNotNull()).groupBy(*ALERT_COLUMNS)
+            .agg(F.min("ingested_at").alias("ingested_at")))
+    period = batch_seconds * 1_000_000
+    delays = once.select("level", latency_seconds().alias("stream"),
+                         ((period - F.pmod(F.unix_micros("ts"), F.lit(period))) / 1_000_000).alias("batch"))
+    return delays.groupBy("level").agg(
+        F.count(F.lit(1)).alias("alerts"), F.avg("stream").alias("stream_avg"), F.max("stream").alias("stream_max"),
+        F.avg("batch").alias("batch_avg"), F.max("batch").alias("batch_max"),
+        F.count_if(F.col("stream") < F.col("batch")).alias("stream_first"))
+
+
 def approx_latency_quantiles(alerts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, p95 and p99 latency per source with a bounded-memory sketch.
 

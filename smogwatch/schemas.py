@@ -87,6 +87,13 @@ SOURCE_SETTINGS = T.StructType([
     T.StructField("key_var", T.StringType()),
 ])
 
+# Where OpenAQ's live sensors stand; the archive is ordered by location.
+OPENAQ_SENSORS = T.StructType([
+    T.StructField("sensor_id", T.StringType(), False),
+    T.StructField("location_id", T.StringType()),
+    T.StructField("location", T.StringType()),
+])
+
 # A normalised provider item: provenance (payload_id, position) plus the reading.
 PROVIDER_READINGS = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -109,4 +116,5 @@ TABLE_SCHEMAS = {
     "provider_payloads": PAYLOADS,
     "archive_files": ARCHIVE_FILES,
     "source_settings": SOURCE_SETTINGS,
+    "openaq_sensors": OPENAQ_SENSORS,
 }

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["readings", "alerts", "reading_messages", "provider_payloads", "archive_files", "source_settings"]
+TABLES = ["readings", "alerts", "reading_messages", "provider_payloads", "archive_files", "source_settings",
+          "openaq_sensors"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from smogwatch.plans import alerts, readings
+from smogwatch.plans import alerts, analysis, readings
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -28,6 +28,12 @@ CASES = [
     ("recent_alerts", alerts.recent_alerts, alerts.RECENT_ALERTS_SQL),
     ("monthly_alert_counts", alerts.monthly_alert_counts, alerts.MONTHLY_ALERT_COUNTS_SQL),
     ("alert_repeats", alerts.alert_repeats, alerts.ALERT_REPEATS_SQL),
+    ("low_cost_bias", analysis.low_cost_bias, analysis.LOW_COST_BIAS_SQL),
+    ("purpleair_correction", analysis.purpleair_correction, analysis.PURPLEAIR_CORRECTION_SQL),
+    ("nowcast_aqi", analysis.nowcast_aqi, analysis.NOWCAST_AQI_SQL),
+    ("pollution_episodes", analysis.pollution_episodes, analysis.POLLUTION_EPISODES_SQL),
+    ("archive_vs_live", analysis.archive_vs_live, analysis.ARCHIVE_VS_LIVE_SQL),
+    ("detection_lanes", analysis.detection_lanes, analysis.DETECTION_LANES_SQL),
 ]
 
 
