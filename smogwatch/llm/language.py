@@ -12,10 +12,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.llm.storage import cut
+from smogwatch.sources.tables import broadcast_if_small
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -24,8 +26,11 @@ _MAX_REMEMBERED = 400_000
 
 
 def sample_per_label(labelled: DataFrame, label: str, key: Column, max_rows: int) -> DataFrame:
-    """About ``max_rows`` rows of each label, or all where there are fewer, chosen by a hash of ``key``."""
-    sizes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
+    """About ``max_rows`` rows of each label, or all where there are fewer, chosen by a hash of ``key``.
+
+    The labels' sizes are broadcast if there are few labels, so that whole texts are not dealt out by label.
+    """
+    sizes = broadcast_if_small(cut(labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))))
     share = (F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) / F.lit(1 << 20))
     return labelled.join(sizes, label).where(share * F.col("_rows") < max_rows).drop("_rows")
 
@@ -35,8 +40,8 @@ class LanguageModel:
     """Log frequencies by language of words and character n-grams; its size is bounded by ``fit_languages``."""
 
     languages: list[str]
-    grams: dict[str, np.ndarray]  # words are marked "^word$", so that an n-gram can't equal one
-    unseen: np.ndarray
+    grams: dict[str, int]  # rows of ``frequencies``; words are marked "^word$", so that an n-gram can't equal one
+    frequencies: np.ndarray
     rows: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
 
@@ -46,12 +51,12 @@ class LanguageModel:
     def word_scores(self, word: str) -> np.ndarray:
         marked = f"^{word}$"
         if marked in self.grams:
-            return self.grams[marked]
+            return self.frequencies[self.grams[marked]]
         for n in range(_LONGEST, 0, -1):
             found = [self.grams[g] for i in range(len(word) - n + 1) if (g := word[i:i + n]) in self.grams]
             if found:
-                return np.mean(found, axis=0)
-        return self.unseen
+                return self.frequencies[found].mean(axis=0)
+        return np.zeros(len(self.languages))
 
     def _row(self, word: str) -> int:
         row = self.rows.get(word)
@@ -88,6 +93,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     sample = sample_per_label(rows, "lang", F.col("text"), max_texts)
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    words = cut(words)
     pieces = F.flatten(F.transform(F.sequence(F.lit(1), F.least(F.lit(_LONGEST), F.length("word"))), lambda n: F.transform(
         F.sequence(F.lit(1), F.length("word") - n + 1), lambda i: F.substring(F.col("word"), i, n))))
     grams = words.select("lang", F.explode(pieces).alias("gram"), "n").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -107,15 +113,19 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
 def _model(top: pd.DataFrame, max_grams: int) -> LanguageModel:
     languages = sorted(top["lang"].unique())
     column = {name: i for i, name in enumerate(languages)}
-    grams: dict[str, np.ndarray] = {}
+    gram_rows: dict[str, int] = {}
+    frequencies = np.empty((top["gram"].nunique(), len(languages)), dtype="float32")
     for size, part in top.groupby("size"):
         totals = np.ones(len(languages))
         for name, total in part.groupby("lang")["total"].first().items():
             totals[column[name]] = total
         floor = np.log(0.5 / (totals + max_grams))
         for gram, name, n in zip(part["gram"], part["lang"], part["n"]):
-            grams.setdefault(gram, floor.copy())[column[name]] = np.log(n / (totals[column[name]] + max_grams))
-    return LanguageModel(languages, grams, np.zeros(len(languages)))
+            if gram not in gram_rows:
+                gram_rows[gram] = len(gram_rows)
+                frequencies[gram_rows[gram]] = floor
+            frequencies[gram_rows[gram], column[name]] = np.log(n / (totals[column[name]] + max_grams))
+    return LanguageModel(languages, gram_rows, frequencies)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred",
@@ -127,9 +137,11 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lan
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]  # one text at a time as a Python string
+        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                           pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
     columns = [c for c in docs.columns if c not in (lang, score)]
     return (docs.withColumn("_language", predict(F.col(text)))

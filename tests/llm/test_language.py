@@ -24,8 +24,8 @@ def test_odd_texts(spark):
 
 def test_unseen_words_fall_back_to_the_longest_known_characters(spark):
     model = language.fit_languages(spark.createDataFrame([("abcde", "x"), ("vwxyz", "y")], "text string, lang string"))
-    assert (model.word_scores("qabcdq") == model.grams["abcd"]).all()
-    assert (model.word_scores("qz") == model.grams["z"]).all()
+    assert (model.word_scores("qabcdq") == model.frequencies[model.grams["abcd"]]).all()
+    assert (model.word_scores("qz") == model.frequencies[model.grams["z"]]).all()
 
 
 def test_nothing_to_learn_from(spark):
