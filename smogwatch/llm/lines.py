@@ -114,14 +114,32 @@ def _described(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return docs.mapInArrow(describe, _LINE)
 
 
+def _entries(classes: DataFrame) -> DataFrame:
+    """A row for each prefix entry, packed into few bytes as all of them are dealt out by word.
+
+    ``entry`` holds the word above its place in the line, and ``spot`` the line's number above the size of its set.
+    """
+    spot = F.shiftleft(F.col("at.line").cast("long"), 32) + F.col("n")
+    return classes.select("at.doc_id", spot.alias("spot"), "bits0", "bits1", F.explode("prefix").alias("entry"))
+
+
+def _word(entry: str) -> Column:
+    return F.shiftright(entry, 16)
+
+
+def _at(side: str) -> Column:
+    return F.struct(F.col(f"{side}.doc_id").alias("doc_id"), F.shiftright(f"{side}.spot", 32).cast("int").alias("line"))
+
+
 def _possible(later: str, earlier: str) -> Column:
-    """Whether two sets that share the word at these places can be similar, by their lengths, places and bits."""
+    """Whether two sets that share the word of these entries can be similar, by their lengths, places and bits."""
     alike, of = SIMILARITY
     of_both = lambda name: (F.col(f"{later}.{name}"), F.col(f"{earlier}.{name}"))
-    (n, other_n), (place, other_place) = of_both("n"), of_both("place")
+    n, other_n = (spot.bitwiseAND(0x7FFFFFFF) for spot in of_both("spot"))
+    place, other_place = (entry.bitwiseAND(0xFFFF) for entry in of_both("entry"))
     rest = F.least(n - place, other_n - other_place)
     differ = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in map(of_both, ("bits0", "bits1"))), F.lit(0))
-    return ((F.col(f"{later}.at") > F.col(f"{earlier}.at")) & (of * F.least(n, other_n) >= alike * F.greatest(n, other_n))
+    return ((_at(later) > _at(earlier)) & (of * F.least(n, other_n) >= alike * F.greatest(n, other_n))
             & ((alike + of) * rest >= alike * (n + other_n)) & ((alike + of) * differ <= (of - alike) * (n + other_n)))
 
 
@@ -158,19 +176,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line")
     classes = lines.groupBy("h1", "h2").agg(F.min(F.struct(at.alias("at"), "n", "bits0", "bits1", "prefix")).alias("first"))
     classes = cut(classes.select("h1", "h2", "first.*"))
-    entry = F.col("entry")
-    entries = (classes.select("at", "n", "bits0", "bits1", F.explode("prefix").alias("entry"))
-               .select(F.shiftright(entry, 16).alias("word"), F.struct(
-                   "at", "n", "bits0", "bits1", entry.bitwiseAND(0xFFFF).cast("int").alias("place")).alias("later")))
-    hubs = entries.groupBy("word").agg(F.min("later").alias("earlier"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    first_try = cut(entries.join(hubs, "word").where(_possible("later", "earlier"))
-                    .groupBy(F.col("later.at").alias("later")).agg(F.min("earlier.at").alias("earlier")))
+    entries = _entries(classes)
+    hubs = (entries.groupBy(_word("entry").alias("word"))
+            .agg(F.min(F.struct("doc_id", "spot", "bits0", "bits1", "entry")).alias("earlier"), F.count(F.lit(1)).alias("rows"))
+            .where("rows > 1").select("word", "earlier"))
+    first_try = cut(entries.alias("later").join(hubs, _word("later.entry") == F.col("word")).where(_possible("later", "earlier"))
+                    .groupBy(_at("later").alias("later")).agg(F.min(_at("earlier")).alias("earlier")))
     settled = cut(_matched(first_try, docs))
 
-    still_open = entries.join(settled.withColumnRenamed("later", "done"), F.col("later.at") == F.col("done"), "left_anti")
-    others = cut(still_open.join(entries.withColumnRenamed("later", "earlier"), "word").where(_possible("later", "earlier"))
-                 .select(F.col("later.at").alias("later"), F.col("earlier.at").alias("earlier")).distinct()
-                 .join(first_try, ["later", "earlier"], "left_anti"))
+    # Settled lines are left out before their entries are unfolded.
+    still_open = _entries(classes.join(settled, F.col("at") == F.col("later"), "left_anti"))
+    others = cut(still_open.alias("later").join(entries.alias("earlier"), _word("later.entry") == _word("earlier.entry"))
+                 .where(_possible("later", "earlier")).select(_at("later").alias("later"), _at("earlier").alias("earlier"))
+                 .distinct().join(first_try, ["later", "earlier"], "left_anti"))
     matched = settled.unionByName(_matched(others, docs)).withColumn("matched", F.lit(True))
 
     judged = classes.select("h1", "h2", "at").join(matched, F.col("at") == F.col("later"), "left")
