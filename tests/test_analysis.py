@@ -8,9 +8,10 @@ import pytest
 
 from smogwatch.operators import episodes, hourly
 from smogwatch.operators.nearest import nearest
-from smogwatch.plans import analysis, readings
+from smogwatch.plans import analysis, jobs, providers, readings
 from smogwatch.schemas import READINGS
-from tests.compare import assert_same_rows
+from smogwatch.session import run_folder
+from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 
@@ -77,3 +78,30 @@ def test_alert_gaps(spark, folder):
         last[r.sensor_id,] = last[r.sensor_id, r.value] = r.ts
         expected.append((*r, *gaps))
     assert_same_rows(analysis.alert_dedup_gaps(spark, d).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleaning_sets_rows_aside_and_corrects_trends(spark, folder):
+    history = spark.read.schema(READINGS).parquet(f"{data_dir(folder)}/readings.parquet")
+    cat = jobs.Catalog(run_folder(spark, "cleaned"))
+    corrected = jobs.clean_history(spark, history, cat).collect()
+    assert_same_rows(corrected, duck(data_dir(folder), jobs.HISTORY_CLEANUP_SQL))
+    clean, removed = spark.read.parquet(cat.readings), spark.read.parquet(cat.removed)
+    assert clean.count() + removed.count() == history.count() and sum(r.removed for r in corrected) == removed.count()
+    assert {r.reason for r in removed.select("reason").distinct().collect()} == {"implausible", "repeated"}
+    assert jobs.clean_history(spark, clean, jobs.Catalog(run_folder(spark, "cleaned"))).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filling_gaps_twice_adds_nothing(spark, folder):
+    d = data_dir(folder)
+    files = spark.read.parquet(f"{d}/archive_files.parquet")
+    stored = spark.read.schema(READINGS).parquet(f"{d}/readings.parquet")
+    known = {(r.sensor_id, r.ts) for r in stored.where("source = 'openaq_archive' AND pollutant = 'pm25'").collect()}
+    parsed = {tuple(r[2:]) for r in providers.archive_rows(spark, d).collect()}
+    path = run_folder(spark, "filled") + "/readings"
+    found = jobs.fill_gaps(spark, files, stored, path).collect()
+    assert_same_rows(found, [r for r in parsed if (r[1], r[7]) not in known])
+    if found:
+        added = spark.read.schema(READINGS).parquet(path)
+        assert jobs.fill_gaps(spark, files, stored.unionByName(added), path).collect() == []
