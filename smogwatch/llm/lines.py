@@ -158,8 +158,9 @@ def _matched(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 items = list_array([np.unique(hashes[firsts[i]:firsts[i + 1]]) for i in wanted], pa.int64())
                 yield pa.RecordBatch.from_arrays([at, items], ["at", "items"])
 
-    wanted = (pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct()
-              .groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines")))  # at most a document's lines
+    # Stored first, so that Spark knows its size and moves the texts only where it is large.
+    wanted = cut(pairs.select(F.explode(F.array("later", "earlier")).alias("at")).distinct()
+                 .groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines")))  # at most a document's lines
     sets = cut(docs.join(wanted, "doc_id").select("doc_id", "text", "lines")
                .mapInArrow(word_sets, "at struct<doc_id: long, line: int>, items array<long>").dropDuplicates(["at"]))
     of = lambda column: sets.select(F.col("at").alias(column), F.col("items").alias(f"{column}_items"))
