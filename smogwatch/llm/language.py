@@ -11,7 +11,6 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,26 +105,21 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
                .withColumn("total", F.sum(F.col("n") * F.col("grams")).over(kind))
                .withColumn("kept", F.sum("grams").over(kind.orderBy(F.desc("n"))))
                .where(F.col("kept") <= max_grams).select("lang", "size", "n", "total"))
-    top = both.join(fitting, ["lang", "size", "n"]).toPandas()
-    return _model(top, max_grams)
-
-
-def _model(top: pd.DataFrame, max_grams: int) -> LanguageModel:
-    languages = sorted(top["lang"].unique())
-    column = {name: i for i, name in enumerate(languages)}
-    gram_rows: dict[str, int] = {}
-    frequencies = np.empty((top["gram"].nunique(), len(languages)), dtype="float32")
-    for size, part in top.groupby("size"):
-        totals = np.ones(len(languages))
-        for name, total in part.groupby("lang")["total"].first().items():
-            totals[column[name]] = total
-        floor = np.log(0.5 / (totals + max_grams))
-        for gram, name, n in zip(part["gram"], part["lang"], part["n"]):
-            if gram not in gram_rows:
-                gram_rows[gram] = len(gram_rows)
-                frequencies[gram_rows[gram]] = floor
-            frequencies[gram_rows[gram], column[name]] = np.log(n / (totals[column[name]] + max_grams))
-    return LanguageModel(languages, gram_rows, frequencies)
+    return _model(both.join(fitting, ["lang", "size", "n"]).toArrow(), max_grams)
+
+
+def _model(top: pa.Table, max_grams: int) -> LanguageModel:
+    """The model from ``lang``, ``size``, ``gram``, its count ``n`` and the ``total`` of the language's grams of this size."""
+    grams, names = (top[c].combine_chunks().dictionary_encode() for c in ("gram", "lang"))
+    languages = sorted(names.dictionary.to_pylist())
+    column = np.array([languages.index(name) for name in names.dictionary.to_pylist()], "int64")[names.indices.to_numpy()]
+    size, n, total, row = (x.to_numpy() for x in (top["size"], top["n"], top["total"], grams.indices))
+    totals = np.ones((_LONGEST + 1, len(languages)))
+    totals[size, column] = total
+    frequencies = np.empty((len(grams.dictionary), len(languages)), dtype="float32")
+    frequencies[row] = np.log(0.5 / (totals + max_grams))[size]  # of grams that a language lacks
+    frequencies[row, column] = np.log(n / (total + max_grams))
+    return LanguageModel(languages, {gram: i for i, gram in enumerate(grams.dictionary.to_pylist())}, frequencies)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang_pred",
