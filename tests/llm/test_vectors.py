@@ -66,3 +66,9 @@ def test_finds_every_pair_among_many_vectors(spark):
     vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(10_000), "embedding": list(both)}))
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(vectors).collect()}
     assert got == {i: (1, i % 5_000) for i in range(10_000)}
+
+
+def test_vectors_link_only_with_those_of_their_length(spark):
+    rows = [(1, [1.0, 0.0], None), (2, [2.0, 0.1], None), (3, [1.0, 0.0, 0.0], None), (4, [3.0, 0.0, 0.0], None), (5, [1.0], None)]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
