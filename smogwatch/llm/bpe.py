@@ -1,10 +1,9 @@
 """Byte-level BPE: whole texts to token ids and back, exactly as merging by rank gives them.
 
 A text is cut at a split pattern, and each piece is encoded on its own. Instead of merging
-pairs step by step, all tokens that occur in a piece are found in one pass of an Aho-Corasick
-automaton (bytes are mapped to Latin-1 characters for it). The longest token at each position
-is tried first, and a token may follow another only if merging their joined bytes gives back
-exactly those two. A sequence in which all neighbours are compatible is the merge result, and
+pairs step by step, an Aho-Corasick automaton (bytes are mapped to Latin-1 characters for it)
+finds the longest token at a position. It is tried first, then the shorter ones that it starts
+with, and a token may follow another only if merging their joined bytes gives back exactly those two. A sequence in which all neighbours are compatible is the merge result, and
 each token is tried at most once at each position, so the time is linear in the text.
 
 NULL texts encode as empty arrays, and NULL id arrays decode to empty bytes.
@@ -14,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 
 import ahocorasick
 import numpy as np
@@ -57,6 +57,19 @@ class _Parts(dict):
         return packed
 
 
+class _Neighbours(dict):
+    """Remembers which pairs of tokens may stand side by side; starts anew when full."""
+
+    def __init__(self, judge):
+        self.judge = judge
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= _MAX_PAIRS:
+            self.clear()
+        self[pair] = known = self.judge(*pair)
+        return known
+
+
 class BytePairCoder:
     """Encodes and decodes single texts; broadcast once, each worker keeps one with its memory."""
 
@@ -68,9 +81,15 @@ class BytePairCoder:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token in self.reachable:
-            self.automaton.add_word(token.decode("latin-1"), (len(token), ranks[token]))
+            self.automaton.add_word(token.decode("latin-1"), ranks[token])
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.size = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(map(len, self.reachable))
+        # For each token the longest one that it starts with, None for single bytes.
+        known = set(self.reachable)
+        self.shorter = {ranks[token]: next((ranks[token[:end]] for end in range(len(token) - 1, 0, -1) if token[:end] in known), None)
+                        for token in self.reachable}
+        self.may_follow = _Neighbours(self._survive)
         self.parts = _Parts(self._encode_part)
 
     def __reduce__(self):
@@ -78,48 +97,50 @@ class BytePairCoder:
 
     def _merge(self, data: bytes) -> list[int]:
         """The definition: join the neighbours of lowest rank, leftmost first, until none can be joined."""
+        never = len(self.ranks)
+        joined = lambda at: self.ranks.get(pieces[at] + pieces[at + 1], never)
         pieces = [data[i:i + 1] for i in range(len(data))]
-        while len(pieces) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i)
-                           for i, (a, b) in enumerate(zip(pieces, pieces[1:])))
-            if rank == len(self.ranks):
-                break
+        ranks = [joined(at) for at in range(len(pieces) - 1)]
+        while ranks and (lowest := min(ranks)) < never:
+            at = ranks.index(lowest)
             pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = joined(i)
         return [self.ranks[piece] for piece in pieces]
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) >= _MAX_PAIRS:
-                self.compatible.clear()
-            known = self._merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
-            self.compatible[left, right] = known
-        return known
+    def _survive(self, left: int, right: int) -> bool:
+        """Whether merging the joined bytes of two tokens gives back these two."""
+        return self._merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
 
     def _encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        starting: list[list[tuple[int, int]]] = [[] for _ in piece]  # longest last
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            starting[end + 1 - token[0]].append(token)
-        path: list[tuple[int, int]] = []
+        text = piece.decode("latin-1")
+        size, shorter, may_follow = self.size, self.shorter, self.may_follow
+        path: list[int] = []
+        untried: dict[int, int | None] = {}  # where tokens were taken already, the longest of the others
         at = 0
-        while at < len(piece):
-            untried = starting[at]
-            while untried:
-                token = untried.pop()
-                if not path or self._may_follow(path[-1][1], token[1]):
-                    path.append(token)
-                    at += token[0]
-                    break
+        while at < len(text):
+            if at in untried:
+                token = untried[at]
+            else:
+                token = next(self.automaton.iter_long(text[at:at + self.longest]))[1]
+            while token is not None and path and not may_follow[path[-1], token]:
+                token = shorter[token]
+            if token is None:
+                untried[at] = None
+                at -= size[path.pop()]
             else:
-                at -= path.pop()[0]
-        return [rank for _, rank in path]
+                untried[at] = shorter[token]
+                path.append(token)
+                at += size[token]
+        return path
 
     def _encode_part(self, part: str) -> bytes:
         ids = [i for piece in self.split(part) for i in self._encode_piece(piece.encode())]
-        return np.array(ids, dtype="<i4").tobytes()
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.parts.__getitem__, _PART.findall(text))), dtype="<i4")
@@ -148,7 +169,8 @@ class ByteBPE:
             return pa.array([coder.value.decode(row.values.to_pylist() if row.is_valid else ()) for row in ids],
                             pa.binary())
 
-        self._encode, self._decode = encode, decode
+        # Else a query that uses both the ids and what they decode to would encode each text for either.
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: Column) -> Column:
         """The token ids of each text, as ``array<int>``."""
