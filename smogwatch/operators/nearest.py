@@ -30,7 +30,7 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
 
 
-def _in_space(places: DataFrame) -> DataFrame:
+def in_space(places: DataFrame) -> DataFrame:
     """``places`` with one longitude for each meridian, and their position as ``x``, ``y`` and ``z``."""
     lat, lon = F.radians("lat"), F.radians("lon")
     one_lon = F.when(F.abs("lat") == 90, 0.0).when(F.col("lon") == 180, -180.0).otherwise(F.col("lon"))
@@ -59,10 +59,10 @@ def nearest(points: DataFrame, targets: DataFrame, per_cube: int = PER_CUBE) ->
     Both tables have ``id``, ``lat`` and ``lon`` with valid coordinates, and ``id`` is unique among the points. Of
     equally near targets the one with the smallest id is taken.
     """
-    spots = _in_space(targets.select("id", "lat", "lon")).groupBy("lat", "lon", "x", "y", "z").agg(F.min("id").alias("id"))
+    spots = in_space(targets.select("id", "lat", "lon")).groupBy("lat", "lon", "x", "y", "z").agg(F.min("id").alias("id"))
     levels = _levels(spots, per_cube)
     here = ["id", "lat", "lon", "x", "y", "z"]
-    found = _in_space(points.select("id", "lat", "lon")).select(*here, F.lit(0).cast("long").alias("cube"))
+    found = in_space(points.select("id", "lat", "lon")).select(*here, F.lit(0).cast("long").alias("cube"))
     for level in range(1, levels + 1):
         cubes = (spots.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("inner"))
                  .agg(F.min(F.struct("id", "x", "y", "z")).alias("member")))

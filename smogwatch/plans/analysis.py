@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import dedup, episodes, hourly, reports, scoring
+from smogwatch.operators import confirmation, dedup, episodes, hourly, reports, scoring
 from smogwatch.plans.sql import AQI, aqi_case
 from smogwatch.session import materialize, read_table, use_utc
 
@@ -154,3 +154,27 @@ SELECT level, count(*) AS alerts, avg(stream) AS stream_avg, max(stream) AS stre
        max(batch) AS batch_max, count(*) FILTER (WHERE stream < batch) AS stream_first
 FROM delays GROUP BY level
 """
+
+
+def alert_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert against the nearest other station of the same hour, to tell real pollution from a faulty sensor."""
+    return confirmation.confirmed_alerts(_table(spark, data_dir, "alerts"), _table(spark, data_dir, "readings"))
+
+
+ALERT_CONFIRMATION_SQL = f"""
+WITH stations AS (
+  SELECT id, sensor_id, ts, {AQI} AS aqi, radians(lat) AS lat, radians(lon) AS lon FROM readings
+  WHERE {_USABLE} AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+numbered AS (SELECT row_number() OVER () AS rowid, * FROM alerts),
+places AS (SELECT rowid AS n, id, sensor_id, ts, lat AS deg, lon AS deg_lon, radians(lat) AS lat, radians(lon) AS lon FROM numbered),
+apart AS (
+  SELECT a.n, s.sensor_id, s.aqi, s.id, abs(epoch_us(s.ts) - epoch_us(a.ts)) AS gap,
+         2 * 6371 * asin(least(1, sqrt(sin((a.lat - s.lat) / 2) ** 2
+                                       + cos(a.lat) * cos(s.lat) * sin((a.lon - s.lon) / 2) ** 2))) AS distance_km
+  FROM places a JOIN stations s ON s.ts >= a.ts - INTERVAL 1 HOUR AND s.ts <= a.ts + INTERVAL 1 HOUR
+    AND s.sensor_id IS DISTINCT FROM a.sensor_id
+  WHERE a.deg BETWEEN -90 AND 90 AND a.deg_lon BETWEEN -180 AND 180),
+best AS (SELECT * FROM apart QUALIFY row_number() OVER (PARTITION BY n ORDER BY distance_km, gap, id) = 1)
+SELECT a.id, b.sensor_id AS station_id, b.distance_km, b.aqi AS station_aqi, b.aqi >= 101 AS confirmed
+FROM numbered a LEFT JOIN best b ON a.rowid = b.n
+"""

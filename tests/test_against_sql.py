@@ -34,6 +34,7 @@ CASES = [
     ("pollution_episodes", analysis.pollution_episodes, analysis.POLLUTION_EPISODES_SQL),
     ("archive_vs_live", analysis.archive_vs_live, analysis.ARCHIVE_VS_LIVE_SQL),
     ("detection_lanes", analysis.detection_lanes, analysis.DETECTION_LANES_SQL),
+    ("alert_confirmation", analysis.alert_confirmation, analysis.ALERT_CONFIRMATION_SQL),
 ]
 
 
