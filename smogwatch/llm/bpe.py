@@ -3,8 +3,9 @@
 A text is cut at a split pattern, and each piece is encoded on its own. Instead of merging
 pairs step by step, an Aho-Corasick automaton (bytes are mapped to Latin-1 characters for it)
 finds the longest token at a position. It is tried first, then the shorter ones that it starts
-with, and a token may follow another only if merging their joined bytes gives back exactly those two. A sequence in which all neighbours are compatible is the merge result, and
-each token is tried at most once at each position, so the time is linear in the text.
+with, and a token may follow another only if merging their joined bytes gives back exactly
+those two. A sequence in which all neighbours are compatible is the merge result, and each
+token is tried at most once at each position, so the time is linear in the text.
 
 NULL texts encode as empty arrays, and NULL id arrays decode to empty bytes.
 """
