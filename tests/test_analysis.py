@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from smogwatch.operators import episodes, hourly
+from smogwatch.operators import confirmation, episodes, hourly
 from smogwatch.operators.nearest import nearest
 from smogwatch.plans import analysis, jobs, providers, readings
 from smogwatch.schemas import READINGS
@@ -105,3 +105,21 @@ def test_filling_gaps_twice_adds_nothing(spark, folder):
     if found:
         added = spark.read.schema(READINGS).parquet(path)
         assert jobs.fill_gaps(spark, files, stored.unionByName(added), path).collect() == []
+
+
+def test_alerts_are_judged_by_the_nearest_other_station(spark):
+    noon = dt.datetime(2025, 7, 1, 12, 0)
+    at = lambda minutes: noon + dt.timedelta(minutes=minutes)
+    stations = [(1, "here", 40.0, -75.0, at(0), 200.0), (2, "near", 40.1, -75.0, at(-61), 200.0), (3, "near", 40.1, -75.0, at(60), 2.0),
+                (4, "near", 40.1, -75.0, at(-20), 3.0), (5, "twin", 40.1, -75.0, at(20), 90.0), (6, "far", -60.0, 100.0, at(5), 90.0),
+                (7, "date line", 0.0, 179.99, at(600), 90.0), (8, "wrong side", 0.0, -179.5, at(600), 1.0)]
+    rows = [(i, "s", name, "pm25", value, "ug/m3", lat, lon, ts) for i, name, lat, lon, ts, value in stations]
+    alerts = [(1, "here", 40.0, -75.0, at(0)), (2, None, 40.0, -75.0, at(0)), (3, "here", 40.0, -75.0, at(300)),
+              (4, "here", None, -75.0, at(0)), (5, "here", 40.0, -75.0, None), (6, "x", 0.0, -179.99, at(570)), (7, "x", -89.0, 0.0, at(-55)),
+              (1, "here", 40.0, -75.0, at(0))]
+    found = confirmation.confirmed_alerts(
+        spark.createDataFrame(alerts, "id long, sensor_id string, lat double, lon double, ts timestamp"), spark.createDataFrame(rows, READINGS))
+    got = sorted((r.id, r.station_id, r.station_aqi and r.station_aqi > 100, r.confirmed) for r in found.collect())
+    nothing = (None, None, None)
+    assert got == [(1, "near", False, False)] * 2 + [(2, "here", True, True), (3, *nothing), (4, *nothing), (5, *nothing),
+                                                     (6, "date line", True, True), (7, "far", True, True)]
