@@ -35,3 +35,13 @@ def test_odd_rows(spark, labelled):
     assert set(rows) == {None, 1, 2, 3} and rows[2]["n_tokens"] == 4 and rows[1]["n_tokens"] == 1
     assert mixing.mix(docs.limit(0), labelled, {"red": 0.5, "blue": 0.5}).collect() == []
     assert len(mixing.mix(docs, labelled.limit(0), {"red": 0.5, "blue": 0.5}).collect()) == 4
+
+
+def test_thinning_counts_each_document_by_its_shares(spark):
+    rows = [(i, 10, 1.0, 0.0) for i in range(90)] + [(i, 10, 0.4, 0.6) for i in range(90, 120)] + [(i, 10, 0.0, 1.0) for i in range(120, 150)]
+    shares = spark.createDataFrame(rows, "doc_id long, n_tokens long, p0 double, p1 double")
+    found = mixing.thinning_rates(shares, [0.8, 0.2], whole=0).collect()
+    good, bad = (sum(r["rate"] * r["n_tokens"] * r[p] for r in found) for p in ("p0", "p1"))
+    assert bad == pytest.approx(0.25 * good, rel=1e-3)
+    rate = {r["p1"]: r["rate"] for r in found}
+    assert rate[0.0] == 1.0 and 1.0 > rate[0.6] > rate[1.0] >= 0.0
