@@ -1,5 +1,7 @@
 """Results do not depend on how the input is partitioned."""
 
+import re
+
 from smogwatch.operators import dedup, integrity, scoring, stations, trends
 from smogwatch.session import read_table
 from tests.compare import assert_same_rows
@@ -24,3 +26,15 @@ def test_batch_dedup_ignores_partitioning(spark):
     a = sorted(r.id for r in dedup.batch_alert_dedup(one, 3600, partitions=1).collect())
     b = sorted(r.id for r in dedup.batch_alert_dedup(many, 3600, partitions=6).collect())
     assert a == b
+
+
+def test_repeated_readings_are_found_without_moving_their_content(spark):
+    """Rows made up for the test: 3 repeats 1 and 5 repeats 4; 2 and 6 have the values of 1 in other columns."""
+    nan, schema = float("nan"), read_table(spark, data_dir("odd"), "readings").schema
+    rows = [(1, "a", None, "pm25", 0.0, None, nan, None, None), (2, None, "a", "pm25", 0.0, None, nan, None, None),
+            (3, "a", None, "pm25", -0.0, None, nan, None, None), (4, *[None] * 8), (5, *[None] * 8),
+            (6, "a", None, "pm25", 0.0, None, None, nan, None)]
+    found = integrity.repeated_readings(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == [(3, 1), (5, 4)]
+    plan = integrity.repeated_readings(read_table(spark, data_dir("odd"), "readings"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and not re.search(r"(Join|Aggregate) .*sensor_id", plan)
