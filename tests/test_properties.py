@@ -38,3 +38,11 @@ def test_repeated_readings_are_found_without_moving_their_content(spark):
     assert sorted(map(tuple, found.collect())) == [(3, 1), (5, 4)]
     plan = integrity.repeated_readings(read_table(spark, data_dir("odd"), "readings"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and not re.search(r"(Join|Aggregate) .*sensor_id", plan)
+
+
+def test_each_row_learns_its_first_copy_in_one_join(spark):
+    history = read_table(spark, data_dir("odd"), "readings")
+    marked = integrity.with_first(history, history.columns[1:])
+    assert marked.columns == [*history.columns, "first_id"] and marked.count() == history.count()
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert_same_rows(marked.where("id <> first_id").select("id", "first_id").collect(), integrity.repeated_readings(history).collect())
