@@ -42,10 +42,13 @@ def stream_alerts_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert stream on a processing-time trigger until the backlog is processed."""
+    """Run the alert stream on a processing-time trigger until the backlog is processed.
+
+    A micro-batch takes the files that have arrived, up to 1 GB, since each one costs the same however small it is.
+    """
     use_utc(spark)
     run = run_folder(spark, "alerts-live")
-    q = start_alert_stream(_topic_stream(spark, data_dir, max_files_per_trigger=1), f"{run}/alerts",
+    q = start_alert_stream(_topic_stream(spark, data_dir, max_bytes_per_trigger=1 << 30), f"{run}/alerts",
                            f"{run}/checkpoint", once=False, interval="1 second")
     try:
         q.processAllAvailable()

@@ -75,6 +75,13 @@ def test_stream_restart_adds_nothing(spark):
     assert read_rows(spark, f"{run}/alerts", ALERTS).count() == len(_qualifying_keys(spark, d))
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    messages = spark.read.parquet(f"{data_dir('sf0.01')}/reading_messages.parquet")
+    messages.repartition(6).write.parquet(f"{tmp_path}/reading_messages.parquet")
+    alerts = streams.stream_alerts_continuous(spark, str(tmp_path))
+    assert alerts.count() > 0 and len({path.split("/")[-2] for path in alerts.inputFiles()}) == 1
+
+
 def test_stream_dedup_across_batches(spark):
     """One file per micro-batch: repeats, expiry after the watermark, and late data.
 
