@@ -14,18 +14,20 @@ from smogwatch.operators.hourly import usable_pm25
 from smogwatch.operators.nearest import EARTH_RADIUS_KM, distance_km, in_space, valid_place
 from smogwatch.session import materialize
 
-# Cubes along each axis of the space around the globe, from about 6 km wide to wider than the globe.
-_CUBES = (2048, 256, 32, 4, 0.5)
+# Cubes along each axis of the space around the globe, from about 6 km wide to 3,000 km; the last holds the whole globe.
+_CUBES = (2048, 256, 32, 4, 0)
+_REACH = 0.25  # how far an alert looks beyond its place, in cubes; farther, it would have to look into more of them
+_SLOTS = 8  # stretches of time that are joined as one
 
 
 def _cube(x: Column, y: Column, z: Column) -> Column:
     return x + F.shiftleft(y, 20) + F.shiftleft(z, 40)
 
 
-def _cubes_around(per_axis: float) -> Column:
-    """The eight cubes that hold everything within half a cube's width of a place."""
-    first = {v: F.floor((F.col(v) + 1) / 2 * per_axis - 0.5) for v in "xyz"}
-    return F.array(*[_cube(first["x"] + i, first["y"] + j, first["z"] + k) for i in (0, 1) for j in (0, 1) for k in (0, 1)])
+def _cubes_within(per_axis: int, reach: float) -> Column:
+    """The different cubes, up to eight, that hold everything within ``reach`` cubes of a place."""
+    ends = {v: [F.floor((F.col(v) + 1) / 2 * per_axis + r) for r in {-reach, reach}] for v in "xyz"}
+    return F.array_distinct(F.array(*[_cube(x, y, z) for x in ends["x"] for y in ends["y"] for z in ends["z"]]))
 
 
 def confirmed_alerts(alerts: DataFrame, readings: DataFrame, window: timedelta = timedelta(hours=1),
@@ -46,29 +48,37 @@ def confirmed_alerts(alerts: DataFrame, readings: DataFrame, window: timedelta =
     stations = materialize(rows.groupBy("slot", "sensor_id", "lat", "lon", "x", "y", "z")
                            .agg(F.min("time").alias("first"), F.max("time").alias("last")), "stations")
 
-    alert = F.struct("sensor_id", "lat", "lon", "ts").alias("alert")  # equal alerts are judged once
-    known = alerts.where(valid_place() & F.col("ts").isNotNull()).select("sensor_id", "lat", "lon", "ts", alert).distinct()
-    left = materialize(in_space(known).select("alert", F.col("lat").alias("at_lat"), F.col("lon").alias("at_lon"), "x", "y", "z",
-                                              time.alias("at")), "alerts")
-    found = []
+    place = ["sensor_id", "lat", "lon", "ts"]
+    known = alerts.where(valid_place() & F.col("ts").isNotNull()).select(*place).distinct()  # equal alerts are judged once
+    known = materialize(in_space(known.withColumns({f"at_{c}": F.col(c) for c in place})).select(
+        F.monotonically_increasing_id().alias("alert"), *[f"at_{c}" for c in place], "lat", "lon", "x", "y", "z", time.alias("at")), "alerts")
+    left, found = known, []
     for per_axis in _CUBES:
-        own = _cube(*[F.floor((F.col(v) + 1) / 2 * per_axis) for v in "xyz"])
-        slot = F.floor(F.col("at") / length)
-        places = left.select("alert", "at", "at_lat", "at_lon", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
-                             _cubes_around(per_axis).alias("cubes")).withColumn("cube", F.explode("cubes")).drop("cubes")
-        near = (places.join(stations.withColumn("cube", own), ["slot", "cube"])
+        reach = _REACH if per_axis else 0.0
+        block = lambda t: F.floor(t / (length * _SLOTS))
+        blocks = F.array_distinct(F.array(block(F.col("at") - length), block(F.col("at") + length)))
+        places = (left.select("alert", "at", "at_sensor_id", F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"),
+                              F.explode(blocks).alias("block"), _cubes_within(per_axis, reach).alias("cubes"))
+                  .withColumn("cube", F.explode("cubes")).drop("cubes"))
+        there = stations.select("sensor_id", "lat", "lon", "first", "last", block(F.col("first")).alias("block"),
+                                _cubes_within(per_axis, 0.0)[0].alias("cube"))
+        near = (places.join(there, ["block", "cube"])
                 .where((F.col("last") >= F.col("at") - length) & (F.col("first") <= F.col("at") + length)
-                       & ~F.col("alert.sensor_id").eqNullSafe(F.col("sensor_id")))
-                .withColumn("distance_km", distance_km(F.col("at_lat"), F.col("at_lon"), F.col("lat"), F.col("lon"))))
-        sure = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, 1 / per_axis / 2)) + (1 if per_axis < 1 else -1e-6)
-        nearest = (near.where(F.col("distance_km") <= sure)
-                   .withColumn("place", F.rank().over(Window.partitionBy("alert").orderBy("distance_km"))).where("place = 1"))
-        found.append(materialize(nearest.select("alert", "at", "slot", "sensor_id", "lat", "lon", "distance_km"), "nearest"))
-        left = materialize(left.join(found[-1].select("alert"), "alert", "left_anti"), "alerts")
+                       & ~F.col("at_sensor_id").eqNullSafe(F.col("sensor_id")))
+                .withColumn("distance_km", distance_km(F.col("from_lat"), F.col("from_lon"), F.col("lat"), F.col("lon"))))
+        if per_axis:
+            near = near.where(F.col("distance_km") <= 2 * EARTH_RADIUS_KM * math.asin(reach / per_axis) - 1e-6)
+        nearest = near.withColumn("place", F.rank().over(Window.partitionBy("alert").orderBy("distance_km"))).where("place = 1")
+        found.append(materialize(nearest.select("alert", "at", F.floor(F.col("first") / length).alias("slot"), "sensor_id", "lat",
+                                                "lon", "distance_km"), "nearest"))
+        if per_axis:
+            left = materialize(left.join(found[-1].select("alert"), "alert", "left_anti"), "alerts")
 
     apart = F.abs(F.col("time") - F.col("at"))
     best = (reduce(DataFrame.unionByName, found).join(rows, ["slot", "sensor_id", "lat", "lon"]).where(apart <= length)
             .groupBy("alert").agg(F.min(F.struct(apart.alias("apart"), "id", "sensor_id", "distance_km", "aqi")).alias("best")))
-    return (alerts.select("id", alert).join(best, "alert", "left")
+    judged = known.select("alert", *[f"at_{c}" for c in place]).join(best, "alert")
+    same = [F.col(c).eqNullSafe(F.col(f"at_{c}")) for c in place]
+    return (alerts.select("id", *place).join(judged, same, "left")
             .select("id", F.col("best.sensor_id").alias("station_id"), "best.distance_km", F.col("best.aqi").alias("station_aqi"),
                     (F.col("best.aqi") >= threshold).alias("confirmed")))

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogwatch.operators import confirmation, episodes, hourly
 from smogwatch.operators.nearest import nearest
@@ -123,3 +124,9 @@ def test_alerts_are_judged_by_the_nearest_other_station(spark):
     nothing = (None, None, None)
     assert got == [(1, "near", False, False)] * 2 + [(2, "here", True, True), (3, *nothing), (4, *nothing), (5, *nothing),
                                                      (6, "date line", True, True), (7, "far", True, True)]
+
+
+def test_alerts_look_into_few_cubes_around_them(spark):
+    spots = spark.range(1000).selectExpr("sin(id) AS x", "sin(id * 7) AS y", "sin(id * 13) AS z")
+    sizes = spots.select(F.size(confirmation._cubes_within(256, confirmation._REACH)).alias("n")).agg(F.avg("n"), F.max("n")).first()
+    assert sizes[0] < 4 and sizes[1] <= 8
