@@ -45,3 +45,13 @@ def test_thinning_counts_each_document_by_its_shares(spark):
     assert bad == pytest.approx(0.25 * good, rel=1e-3)
     rate = {r["p1"]: r["rate"] for r in found}
     assert rate[0.0] == 1.0 and 1.0 > rate[0.6] > rate[1.0] >= 0.0
+
+
+def test_only_known_terms_are_unfolded(spark):
+    weights = spark.createDataFrame([("", 0.0, 0.0), ("red", 2.0, -2.0), ("x!!", -1.0, 1.0)], "term string, w0 double, w1 double")
+    docs = spark.createDataFrame([(1, " Red  RED apple!!\n"), (2, "\tpear"), (3, None)], "doc_id long, text string")
+    shares = mixing.domain_shares(docs, weights, 2)
+    assert {r["doc_id"]: r["n_tokens"] for r in shares.collect()} == {1: 4, 2: 2, 3: 1}
+    assert {r["doc_id"]: round(r["p0"], 3) for r in shares.collect()} == {1: 0.881, 2: 0.5, 3: 0.5}
+    plan = shares._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan and plan.count("split(") == 2  # each text is split twice only
