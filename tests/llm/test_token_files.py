@@ -22,3 +22,13 @@ def test_word_memory_gives_the_ids_of_whole_texts(tokenizers):
         coder = WordTokenizer(definition.read())
     assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == whole
     assert coder.encode([None]) == [b""]
+
+
+def test_marks_after_letters_are_remembered_apart(tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as definition:
+        coder = WordTokenizer(definition.read())
+    text = "Word, word. WORD,\x0bword.'s word's wor\u0301d, a_b_ \u0130I, x,,,y " + "z" * 3_000 + "!"
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode([text, text])] == [whole, whole]
+    assert {"word", ",", "."} <= set(coder.known)
