@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,5 +39,14 @@ def test_round_trip_gives_back_the_bytes(spark, ranks):
     assert bytes(nothing["back"]) == b""
 
 
+def test_lists_of_ids_are_decoded_at_once(ranks):
+    coder = bpe.BytePairCoder(ranks)
+    ids = pa.array([[], coder.encode("Été 🙂"), None, coder.encode("a b")], pa.list_(pa.int32()))
+    for rows in (ids, ids.slice(1)):
+        assert coder.decode(rows).to_pylist() == [b"", "Été 🙂".encode(), b"", b"a b"][-len(rows):]
+    with pytest.raises(ValueError):
+        coder.decode(pa.array([[0, None]], pa.list_(pa.int32())))
+
+
 def test_empty_table(spark, ranks):
     assert bpe.with_token_ids(spark.createDataFrame([], "text string"), ranks).collect() == []
