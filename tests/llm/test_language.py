@@ -34,3 +34,10 @@ def test_nothing_to_learn_from(spark):
     assert language.with_language(empty, model).collect() == []
     one = spark.createDataFrame([("words",)], "text string")
     assert language.with_language(one, model).first()["lang_pred"] == "und"
+
+
+def test_filtering_by_language_predicts_once(spark):
+    docs = spark.createDataFrame([(1, "one two", "en"), (2, "un deux", "fr")], "doc_id long, text string, lang string")
+    found = language.with_language(docs, language.fit_languages(docs)).where("lang_pred = 'en' AND lang_score > 0.5")
+    assert [r["doc_id"] for r in found.collect()] == [1]
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
