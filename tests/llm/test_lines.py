@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from smogwatch.llm import lines
 from smogwatch.llm.lines import without_repeated_lines
 
 
@@ -50,3 +54,24 @@ def test_text_with_more_than_a_million_lines(spark):
     rows = {r["doc_id"]: r for r in without_repeated_lines(docs.coalesce(1)).collect()}
     assert rows[1]["n_removed"] == 1 and rows[1]["text"] == f"{line}\n" + "\n" * (1 << 20) + other
     assert rows[2]["n_removed"] == 1 and rows[2]["text"] == ""
+
+
+def test_word_sets_are_taken_where_the_texts_lie(spark):
+    docs = spark.createDataFrame([(1, "a b\n\nB b a c"), (2, "a b"), (3, None)], "doc_id long, text string")
+    sets = lines._word_sets(docs, spark.createDataFrame([(1, 0), (1, 2), (2, 0)], "doc_id long, line int"))
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(r["at"]): set(r["items"]) for r in sets.collect()}
+    assert found[1, 0] == found[2, 0] < found[1, 2] and [len(found[k]) for k in ((1, 0), (1, 2))] == [2, 3]
+
+
+def test_bits_tell_edited_copies_apart():
+    """Two edits of one line that are less alike than the limit seldom pass for a possible match."""
+    rng = random.Random(5)  # lines made up for the test
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(f"x{rng.random()}" if i in changed else w for i, w in enumerate(base))
+             for changed in (rng.sample(range(60), 10) for _ in range(100))]
+    rows = next(lines._describe(pa.array(range(100)), pa.array(texts), np.ones(1 << 22, "uint8")))
+    bits = np.stack([rows["bits0"].to_numpy(), rows["bits1"].to_numpy()])
+    differ = np.bitwise_count((bits[:, :, None] ^ bits[:, None]).view("uint64")).sum(0)
+    possible = 9 * differ <= 120
+    assert possible.diagonal().all() and possible.sum() - 100 < 0.25 * 100 * 99
