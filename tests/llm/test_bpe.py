@@ -50,3 +50,12 @@ def test_lists_of_ids_are_decoded_at_once(ranks):
 
 def test_empty_table(spark, ranks):
     assert bpe.with_token_ids(spark.createDataFrame([], "text string"), ranks).collect() == []
+
+
+def test_round_trip_takes_one_python_step(spark, ranks):
+    docs = spark.createDataFrame([("Été 🙂",), ("",), (None,)], "text string")
+    coder = bpe.ByteBPE(spark, ranks)
+    both = docs.select("text", coder.round_trip(F.col("text")).alias("coded")).select("text", "coded.*", coder.encode(F.col("text")).alias("alone"))
+    assert [(bytes(r["decoded"]), r["ids"]) for r in both.collect()] == [((r["text"] or "").encode(), r["alone"]) for r in both.collect()]
+    plan = docs.select(coder.round_trip(F.col("text")).alias("coded")).select(F.size("coded.ids"), F.sha2("coded.decoded", 256))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
