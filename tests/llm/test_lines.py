@@ -69,7 +69,7 @@ def test_bits_tell_edited_copies_apart():
     rng = random.Random(5)  # lines made up for the test
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(f"x{rng.random()}" if i in changed else w for i, w in enumerate(base))
-             for changed in (rng.sample(range(60), 10) for _ in range(100))]
+             for changed in (rng.sample(range(60), 5) for _ in range(100))]
     rows = next(lines._describe(pa.array(range(100)), pa.array(texts), np.ones(1 << 22, "uint8")))
     bits = np.stack([rows["bits0"].to_numpy(), rows["bits1"].to_numpy()])
     differ = np.bitwise_count((bits[:, :, None] ^ bits[:, None]).view("uint64")).sum(0)
