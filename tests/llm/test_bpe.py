@@ -59,3 +59,12 @@ def test_round_trip_takes_one_python_step(spark, ranks):
     assert [(bytes(r["decoded"]), r["ids"]) for r in both.collect()] == [((r["text"] or "").encode(), r["alone"]) for r in both.collect()]
     plan = docs.select(coder.round_trip(F.col("text")).alias("coded")).select(F.size("coded.ids"), F.sha2("coded.decoded", 256))
     assert plan._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_memory_of_parts_is_bounded_and_keeps_those_in_use():
+    asked = []
+    recent = bpe._Recent(lambda key: asked.append(key) or -key, 10)
+    for key in range(1, 100):
+        assert recent[key] == -key and recent[1] == -1
+        assert len(recent) + len(recent.older) <= 10
+    assert asked.count(1) == 1

@@ -7,7 +7,7 @@ import pytest
 
 from smogwatch.llm.graph import components
 from smogwatch.llm.near_duplicates import near_duplicates, parity
-from smogwatch.llm.words import hash_words, text_bytes
+from smogwatch.llm.words import hash_words, in_parts, text_bytes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -86,3 +86,10 @@ def test_parity_bits_never_rule_out_a_link():
         b = np.union1d(a[len(a) // 10:], rng.integers(0, 1 << 63, size // 10).astype("uint64"))
         differ = sum(int(x).bit_count() for x in parity(a) ^ parity(b))
         assert differ <= len(np.setxor1d(a, b))
+
+
+def test_long_batches_are_read_in_parts():
+    batches = [pa.RecordBatch.from_pydict({"id": list(range(n))}) for n in (1200, 0, 3)]
+    parts = list(in_parts(batches))
+    assert [len(part) for part in parts] == [512, 512, 176, 3]
+    assert [i for part in parts for i in part["id"].to_pylist()] == [*range(1200), *range(3)]
