@@ -75,3 +75,18 @@ def test_bits_tell_edited_copies_apart():
     differ = np.bitwise_count((bits[:, :, None] ^ bits[:, None]).view("uint64")).sum(0)
     possible = 9 * differ <= 120
     assert possible.diagonal().all() and possible.sum() - 100 < 0.25 * 100 * 99
+
+
+def test_first_line_of_each_word_set_is_found_without_sorting(spark):
+    same = (5, 6, 4, 1, 2, [7, 8])
+    rows = [(3, 0, *same), (-2, 9, *same), (-2, 4, *same), (1 << 62, 1, 5, 7, 4, 1, 2, [])]
+    found = lines._classes(spark.createDataFrame(rows, "doc_id long, line int, h1 long, h2 long, n int, bits0 long, bits1 long, prefix array<int>"))
+    assert {(r["h1"], r["h2"]): (tuple(r["at"]), r["rows"], r["prefix"]) for r in found.collect()} == {
+        (5, 6): ((-2, 4), 3, [7, 8]), (5, 7): ((1 << 62, 1), 1, [])}
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_are_counted_over_all_tasks(spark):
+    docs = spark.createDataFrame([("a b A",), (None,), ("b c\na",)], "text string").repartition(3)
+    counts = lines._word_counts(docs)
+    assert sorted(counts[counts > 0]) == [1, 2, 3] and len(counts) == 1 << 22
